@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["lines_sheet1", "lines_sheet2", "line_feed", "view_requests", "country_coords"]
@@ -28,8 +29,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
+    if isinstance(v, np.generic):
+        return v.item()
     if isinstance(v, list):
         return tuple(v)
     if isinstance(v, pd.Timestamp):
