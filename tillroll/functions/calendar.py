@@ -44,3 +44,18 @@ def epoch_day(d: Column | str) -> Column:
 def iso_weekday(ts: Column | str) -> Column:
     """Day of week, 1 = Monday ... 7 = Sunday."""
     return ((F.dayofweek(_col(ts)) + 5) % 7) + 1
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A wall-clock timestamp (no zone) as the instant with the same UTC reading.
+
+    Event-time watermarks need an instant; reading the wall clock as UTC keeps
+    hour boundaries equal to wall-clock hours whatever the session time zone."""
+    c = _col(ts)
+    seconds = (
+        F.unix_date(F.to_date(c)).cast("bigint") * 86400
+        + F.hour(c).cast("bigint") * 3600
+        + F.minute(c).cast("bigint") * 60
+        + F.second(c).cast("bigint")
+    )
+    return F.timestamp_seconds(seconds)
