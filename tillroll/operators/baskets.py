@@ -1,42 +1,51 @@
 """Products bought together.
 
-Counting every pair of codes per invoice would emit a quadratic number of
-rows for large invoices.  Instead the invoices become item sets and Spark
-ML's parallel FP-growth mines the frequent itemsets: items are split by
-frequency rank across tasks and conditional trees are grown per item, so no
-pair list is ever materialised, and codes below the support are pruned
-before any tree is built.
+A pair can reach ``min_invoices`` only if each of its codes does, so codes
+are first counted per invoice and everything below the support is dropped
+(the a-priori pruning step).  The remaining (invoice, code) rows are joined
+with themselves on the invoice, keeping ``code_a < code_b``, and the pairs
+are counted with a partial aggregate before the shuffle, so only distinct
+pairs per partition cross the network.  Adaptive execution splits the join
+partition of an unusually large invoice across tasks (skew-join handling).
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def basket_item_sets(lines: DataFrame) -> DataFrame:
-    """Distinct stock codes of every sale invoice (not 'C' or 'A' invoices, quantity > 0)."""
+def basket_lines(lines: DataFrame) -> DataFrame:
+    """Distinct (invoice, stock_code) of sale lines: not 'C' or 'A' invoices, quantity > 0."""
     sales = lines.filter(
         ~F.col("invoice").startswith("C")
         & ~F.col("invoice").startswith("A")
         & (F.col("quantity") > 0)
         & F.col("stock_code").isNotNull()
+        & F.col("invoice").isNotNull()
+    )
+    return sales.select("invoice", "stock_code").distinct()
+
+
+def frequent_codes(baskets: DataFrame, min_invoices: int) -> DataFrame:
+    """Codes present on at least ``min_invoices`` invoices."""
+    return (
+        baskets.groupBy("stock_code")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= min_invoices)
+        .select("stock_code")
     )
-    return sales.groupBy("invoice").agg(F.collect_set("stock_code").alias("items"))
 
 
 def product_pair_counts(lines: DataFrame, min_invoices: int = 50) -> DataFrame:
     """Unordered pairs of distinct codes on at least ``min_invoices`` invoices (code_a < code_b)."""
-    baskets = basket_item_sets(lines).cache()
-    n = baskets.count()
-    if n == 0:
-        return lines.sparkSession.createDataFrame([], "code_a string, code_b string, invoices bigint")
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * n); the half step keeps
-    # that bound at exactly min_invoices despite floating-point rounding.
-    support = min(1.0, (min_invoices - 0.5) / n)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.filter(F.size("items") == 2).select(F.array_sort("items").alias("p"), "freq")
-    return pairs.select(
-        F.col("p")[0].alias("code_a"), F.col("p")[1].alias("code_b"), F.col("freq").cast("bigint").alias("invoices")
-    ).filter(F.col("invoices") >= min_invoices)
+    baskets = basket_lines(lines)
+    kept = baskets.join(frequent_codes(baskets, min_invoices), "stock_code", "left_semi")
+    a = kept.select("invoice", F.col("stock_code").alias("code_a"))
+    b = kept.select("invoice", F.col("stock_code").alias("code_b"))
+    pairs = a.join(b, "invoice").filter(F.col("code_a") < F.col("code_b"))
+    return (
+        pairs.groupBy("code_a", "code_b")
+        .agg(F.count(F.lit(1)).alias("invoices"))
+        .filter(F.col("invoices") >= min_invoices)
+    )
