@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.selection import DEFAULT_COUNTRIES, filter_countries
 from tillroll.plans.common import prepared_lines
-from tillroll.session import shared_dir
+from tillroll.schema import PREPARED_SCHEMA
+from tillroll.session import fresh_dir, shared_dir
 from tillroll.sources.files import PREPARED_HEADERS, scan_prepared_csv, write_csv
+from tillroll.sources.workbook import scan_workbooks, write_workbooks
 
 
 def export_name(countries: Sequence[str] | None, run_date: date, extension: str) -> str:
@@ -49,3 +51,30 @@ SELECT invoice, stock_code, description, quantity, invoice_ts, price, CAST(custo
   country, quantity * price AS revenue, CAST(invoice_ts AS DATE) AS invoice_date,
   CAST(year(invoice_ts) AS INTEGER) AS invoice_year
 FROM (SELECT * FROM lines_sheet1 UNION ALL SELECT * FROM lines_sheet2) WHERE country IN ('Portugal')"""
+
+
+def export_workbooks(tx: DataFrame, countries: Sequence[str] | None, out_dir: str, run_date: date) -> tuple[str, DataFrame]:
+    """Write the selection's prepared lines as workbooks under ``out_dir/<name>``
+    (one or more per partition, each sheet within the row limit) and a manifest
+    of (path, rows) in its ``_manifest`` folder. Returns the folder and the manifest."""
+    folder = f"{out_dir.rstrip('/')}/{export_name(countries, run_date, 'xlsx')}"
+    manifest = write_workbooks(filter_countries(tx, countries), folder, PREPARED_HEADERS)
+    manifest.write.mode("overwrite").parquet(f"{folder}/_manifest")
+    spark = tx.sparkSession
+    return folder, spark.read.parquet(f"{folder}/_manifest")
+
+
+def selection_export_workbook(
+    spark: SparkSession,
+    source_dir: str,
+    countries: Sequence[str] | None = DEFAULT_COUNTRIES,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Export the selection as workbooks into a new run folder and return the rows read back."""
+    folder, _ = export_workbooks(
+        prepared_lines(spark, source_dir), countries, fresh_dir(spark, "workbook-exports"), run_date or date.today()
+    )
+    return scan_workbooks(spark, folder, PREPARED_SCHEMA, sheets=(1,)).drop("sheet")
+
+
+SELECTION_EXPORT_WORKBOOK_SQL = SELECTION_EXPORT_CSV_SQL
