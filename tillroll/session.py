@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "tillroll.output.dir"
 
+# State store for streaming state larger than memory (the feed keeps one entry per event id).
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillroll") -> SparkSession:
     """A local session tuned for small data: few shuffle partitions, AQE on, UI off."""
@@ -31,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillr
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
 
