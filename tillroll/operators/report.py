@@ -103,3 +103,23 @@ def column_means(df: DataFrame, digits: int = 2) -> DataFrame:
     return wide.unpivot([], numeric.columns, "column_name", "mean").select(
         "column_name", F.col("mean").cast("double")
     )
+
+
+def revenue_report(
+    daily: DataFrame, countries: list[str] | None, currencies: dict[str, str] | None = None, width: float = 1.0
+) -> dict:
+    """The three report tables of a selection's daily revenue table, and its currency label.
+
+    ``daily`` is (invoice_date, revenue) with one row per day; cache it when all
+    three tables are computed."""
+    from tillroll.functions.labels import DEFAULT_CURRENCIES, UNKNOWN_CURRENCY
+
+    mapping = DEFAULT_CURRENCIES if currencies is None else currencies
+    names = list(countries or [])
+    label = mapping.get(names[0], UNKNOWN_CURRENCY) if len(names) == 1 else UNKNOWN_CURRENCY
+    return {
+        "currency": label,
+        "summary": summary_stats(daily, ["invoice_date", "revenue"]),
+        "histogram": histogram(daily, "revenue", width),
+        "means": column_means(daily),
+    }

@@ -34,10 +34,20 @@ EXAMPLE_RANGES = {"quantity": (1, 24), "price": (0.5, 5.0), "invoice_date": (dat
 EXAMPLE_CONTAINS = {"description": "bag", "country": "united"}
 
 
-def browse_page(tx: DataFrame, countries: Sequence[str] | None, search: str | None, page: int, size: int) -> DataFrame:
-    """One page of the browser over prepared lines, with the price shown as money text."""
-    shown = search_rows(project_lines(filter_countries(tx, countries)), search)
-    paged = page_rows(shown, BROWSE_ORDER, page, size)
+def browse_page(
+    tx: DataFrame,
+    countries: Sequence[str] | None,
+    search: str | None,
+    page: int,
+    size: int,
+    ranges: dict | None = None,
+    contains: dict | None = None,
+    order: Sequence[str] = BROWSE_ORDER,
+) -> DataFrame:
+    """One page of the browser over prepared lines: selection, per-column filters,
+    search, the user's sort order (every other column breaks ties), money text."""
+    shown = search_rows(filter_columns(project_lines(filter_countries(tx, countries)), ranges, contains), search)
+    paged = page_rows(shown, list(order), page, size)
     return paged.select(
         "invoice",
         "invoice_date",
@@ -57,9 +67,12 @@ def browse_lines_page(
     search: str | None = "",
     page: int = 1,
     size: int = 5,
+    ranges: dict | None = None,
+    contains: dict | None = None,
+    order: Sequence[str] = BROWSE_ORDER,
 ) -> DataFrame:
-    """One page of the line browser: selection, optional search, sorted, ``size`` rows."""
-    return browse_page(prepared_lines(spark, source_dir), countries, search, page, size)
+    """One page of the line browser: selection, optional filters and search, sorted, ``size`` rows."""
+    return browse_page(prepared_lines(spark, source_dir), countries, search, page, size, ranges, contains, order)
 
 
 def _money_text_sql(col: str) -> str:
