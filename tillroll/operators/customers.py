@@ -86,3 +86,23 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
 
 def revenue_exact_total(tx: DataFrame) -> DataFrame:
     return tx.agg(F.sum(exact_revenue()).alias("revenue"))
+
+
+def customer_country_spellings(tx: DataFrame) -> DataFrame:
+    """Known customers keyed in under more than one country value (exact text), with
+    the sorted distinct values and the number of lines."""
+    per_pair = (
+        known_customer_lines(tx)
+        .filter(F.col("country").isNotNull())
+        .groupBy("customer_id", "country")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        per_pair.groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("country_count"),
+            F.array_sort(F.collect_list("country")).alias("countries"),
+            F.sum("_n").cast("bigint").alias("lines"),
+        )
+        .filter(F.col("country_count") >= 2)
+    )

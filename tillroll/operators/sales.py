@@ -288,3 +288,19 @@ def top_selling_products(
         cells = cells.filter(F.col("invoice_year").isin(list(years)))
     wide = pivot_years(cells, years)
     return sort_result(wide, "description")
+
+
+def monthly_revenue_by_region(tx: DataFrame, coords: DataFrame) -> DataFrame:
+    """Net revenue per month and continent of the country (exact country match).
+
+    Lines are first summed per (month, country); each country then takes its
+    distinct continents from the coordinates, so a country listed twice in one
+    continent counts once. Countries without coordinates form the null region."""
+    per_country = tx.groupBy(month_key("invoice_date").alias("month"), "country").agg(
+        F.sum(exact_revenue()).alias("_rev"), F.count(F.lit(1)).alias("_lines")
+    )
+    regions = coords.filter(F.col("country").isNotNull()).select("country", "region_name").distinct()
+    located = per_country.join(regions, "country", "left")
+    return located.groupBy("month", "region_name").agg(
+        F.sum("_rev").cast("double").alias("revenue"), F.sum("_lines").cast("bigint").alias("lines")
+    )

@@ -136,3 +136,14 @@ c AS (SELECT
   FROM l)
 UNPIVOT c ON COLUMNS(*) INTO NAME rule VALUE violations"""
 
+
+
+def customer_country_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers keyed in under more than one country value."""
+    return customers.customer_country_spellings(prepared_lines(spark, source_dir))
+
+
+CUSTOMER_COUNTRY_CHANGES_SQL = f"""
+SELECT CAST(customer_id AS BIGINT) AS customer_id, COUNT(DISTINCT country) AS country_count,
+  list_sort(list(DISTINCT country)) AS countries, COUNT(*) AS lines
+FROM {L} WHERE customer_id IS NOT NULL AND country IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT country) >= 2"""

@@ -289,3 +289,15 @@ HOURLY_WEEKDAY_PROFILE_SQL = f"""
 SELECT CAST(isodow(invoice_ts) AS INTEGER) AS weekday, CAST(hour(invoice_ts) AS INTEGER) AS hour,
   COUNT(*) AS lines, {REV} AS revenue
 FROM {L} GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
+def monthly_revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue and lines per month and continent."""
+    return sales.monthly_revenue_by_region(prepared_lines(spark, source_dir), read_coords(spark, source_dir))
+
+
+MONTHLY_REVENUE_BY_REGION_SQL = f"""
+WITH r AS (SELECT DISTINCT country, region_name FROM country_coords WHERE country IS NOT NULL)
+SELECT strftime(l.invoice_ts, '%Y-%m') AS month, r.region_name,
+  CAST(SUM({EXACT_REVENUE_SQL}) AS DOUBLE) AS revenue, COUNT(*) AS lines
+FROM {L} l LEFT JOIN r ON l.country = r.country GROUP BY 1, 2"""
