@@ -55,15 +55,24 @@ SUMMARY_SCHEMA = T.StructType(
 def _misra_gries(counters: int):
     """Per-partition weighted Misra-Gries summary: the ``counters`` largest codes, each
     lowered by the (counters+1)-th largest weight. Underestimates by at most
-    partition_total / (counters + 1). Also emits the partition's total weight."""
+    partition_total / (counters + 1). Also emits the partition's total weight.
+    Arrow batches are summed per code as they arrive, so memory follows the number
+    of distinct codes in the partition, not its rows."""
 
     def summarise(batches):
-        tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
-        if not tables:
+        partials, total = [], 0
+        for b in batches:
+            if not b.num_rows:
+                continue
+            t = pa.Table.from_batches([b])
+            total += int(pc.sum(t.column("units")).as_py() or 0)
+            partials.append(t.group_by("stock_code").aggregate([("units", "sum")]).rename_columns(["stock_code", "units"]))
+            if len(partials) >= 64:
+                partials = [pa.concat_tables(partials).group_by("stock_code").aggregate([("units", "sum")])
+                            .rename_columns(["stock_code", "units"])]
+        if not partials:
             return
-        t = pa.concat_tables(tables)
-        total = int(pc.sum(t.column("units")).as_py() or 0)
-        sums = t.group_by("stock_code").aggregate([("units", "sum")])
+        sums = pa.concat_tables(partials).group_by("stock_code").aggregate([("units", "sum")])
         codes = sums.column("stock_code").to_pylist()
         units = sums.column("units_sum").to_pylist()
         order = sorted(range(len(codes)), key=lambda i: -units[i])
