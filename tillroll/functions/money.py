@@ -26,8 +26,9 @@ def line_revenue(quantity: Column | str = "quantity", price: Column | str = "pri
 
 
 def exact_revenue(quantity: Column | str = "quantity", price: Column | str = "price") -> Column:
-    """Quantity x price as an exact decimal, for summing."""
-    return _col(price).cast(PRICE_DECIMAL) * _col(quantity).cast("decimal(10,0)")
+    """Quantity x price as an exact decimal, for summing. A price that is not a finite
+    number within the decimal's range counts as missing instead of failing the job."""
+    return _col(price).try_cast(PRICE_DECIMAL) * _col(quantity).cast("decimal(10,0)")
 
 
 def money_sum(amount: Column) -> Column:

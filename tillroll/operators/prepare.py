@@ -30,7 +30,7 @@ def type_raw_lines(raw: DataFrame) -> DataFrame:
     """Raw sheet columns with the customer number as a whole number."""
     return raw.select(
         *[
-            (F.col(c).cast("bigint").alias(c) if c == "customer_id" else F.col(c))
+            (F.col(c).try_cast("bigint").alias(c) if c == "customer_id" else F.col(c))
             for c in RAW_COLUMNS
         ]
     )
