@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.text import all_terms_in_some_column, contains_ci, search_terms
 
+# The dashboard's default country selection.
 DEFAULT_COUNTRIES = ("Portugal",)
 
 # Columns shown by the line browser, in display order.

@@ -1,5 +1,5 @@
 """Loading the prepared lines of a table folder, and SQL fragments shared by the
-reference SQL of the analyses (DuckDB dialect, over the raw tables by name)."""
+plain-SQL statements of the analyses (DuckDB dialect, over the raw tables by name)."""
 
 from __future__ import annotations
 
