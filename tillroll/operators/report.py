@@ -34,12 +34,18 @@ def _numeric_view(df: DataFrame, column: str):
     return F.col(column).cast("double"), F.col(column).cast("double")
 
 
-def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
+def summary_stats(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Six-number summary per column: min, interpolated quartiles, mean, max and nulls.
 
+    ``columns`` defaults to every numeric and date column of ``df``.
+
     Quartiles follow linear interpolation between order statistics at position
     1 + p(n-1). Dates are summarised as days since 1970-01-01. One aggregation
     pass computes every column; the result is unpivoted to one row per column."""
+    if columns is None:
+        columns = [
+            f.name for f in df.schema.fields if isinstance(f.dataType, (T.NumericType, T.DateType))
+        ]
     aggs = []
     for c in columns:
         as_double, exact = _numeric_view(df, c)
