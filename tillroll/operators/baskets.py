@@ -40,7 +40,9 @@ def frequent_codes(baskets: DataFrame, min_invoices: int) -> DataFrame:
 def product_pair_counts(lines: DataFrame, min_invoices: int = 50) -> DataFrame:
     """Unordered pairs of distinct codes on at least ``min_invoices`` invoices (code_a < code_b)."""
     baskets = basket_lines(lines)
-    kept = baskets.join(frequent_codes(baskets, min_invoices), "stock_code", "left_semi")
+    # An inner join with the (distinct) frequent codes keeps the de-duplicated baskets as one
+    # shared shuffle: a semi join would be pushed below the distinct and repeat it.
+    kept = baskets.join(frequent_codes(baskets, min_invoices), "stock_code", "inner")
     a = kept.select("invoice", F.col("stock_code").alias("code_a"))
     b = kept.select("invoice", F.col("stock_code").alias("code_b"))
     pairs = a.join(b, "invoice").filter(F.col("code_a") < F.col("code_b"))
