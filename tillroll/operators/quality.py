@@ -69,34 +69,31 @@ VALIDATION_RULES = [
 def line_validation_report(raw_stacked: DataFrame, coords: DataFrame) -> DataFrame:
     """One row per rule with the number of rows breaking it.
 
-    Row-level rules are counted in one scan; the located-country rule runs on
-    the per-country counts (a few hundred rows) against the coordinate names;
-    surplus repeats are the row count minus the number of distinct rows."""
-
-    def _count(cond):
-        return F.count(F.when(cond, F.lit(1)))
-
-    row_rules = raw_stacked.agg(
-        _count(F.col("description").isNull()).alias("null_description"),
-        _count(F.col("customer_id").isNull()).alias("null_customer"),
-        _count(F.col("price").isNull()).alias("null_price"),
-        _count(F.col("country").isNull()).alias("null_country"),
-        _count(F.col("quantity") < 0).alias("negative_quantity"),
-        _count(F.col("price") == 0).alias("zero_price"),
-        _count(F.col("price") < 0).alias("negative_price"),
-        _count(F.col("invoice").startswith("C")).alias("cancellation"),
-        _count(F.col("country") != F.trim(F.col("country"))).alias("padded_country"),
+    The lines are read once: identical rows are grouped (one shuffle) with their
+    count ``n``, each group is flagged as located or not by joining the distinct
+    coordinate names, and a single aggregation over the groups sums ``n`` per
+    rule; surplus repeats are the sum of ``n - 1``."""
+    groups = raw_stacked.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    names = coords.filter(F.col("country").isNotNull()).select("country").distinct().withColumn("_located", F.lit(True))
+    flagged = groups.join(names, "country", "left")
+
+    def _rows(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    rules = {
+        "null_description": F.col("description").isNull(),
+        "null_customer": F.col("customer_id").isNull(),
+        "null_price": F.col("price").isNull(),
+        "null_country": F.col("country").isNull(),
+        "negative_quantity": F.col("quantity") < 0,
+        "zero_price": F.col("price") == 0,
+        "negative_price": F.col("price") < 0,
+        "cancellation": F.col("invoice").startswith("C"),
+        "padded_country": F.col("country") != F.trim(F.col("country")),
+        "unlocated_country": F.col("country").isNotNull() & F.col("_located").isNull(),
+    }
+    counts = flagged.agg(
+        *[_rows(cond).alias(name) for name, cond in rules.items()],
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("surplus_repeat"),
     )
-    row_long = row_rules.unpivot([], row_rules.columns, "rule", "violations")
-
-    per_country = raw_stacked.filter(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
-    located = coords.filter(F.col("country").isNotNull()).select("country").distinct()
-    unlocated = per_country.join(located, "country", "left_anti").agg(
-        F.lit("unlocated_country").alias("rule"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")
-    )
-
-    groups = raw_stacked.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    surplus = groups.agg(
-        F.lit("surplus_repeat").alias("rule"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations")
-    )
-    return union_periods(row_long.select("rule", F.col("violations").cast("bigint")), unlocated, surplus)
+    return counts.unpivot([], VALIDATION_RULES, "rule", "violations")
