@@ -62,3 +62,16 @@ def test_writes_within_row_limit_and_rewrites_in_place(spark, tmp_path):
     assert first == second
     back = scan_workbooks(spark, out, RAW_LINE_SCHEMA).drop("sheet")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_export_manifest_sums_to_the_extract(spark, sf_small, tmp_path):
+    from datetime import date
+
+    from tillroll.plans.common import prepared_lines
+    from tillroll.plans.exports import export_workbooks
+
+    tx = prepared_lines(spark, sf_small)
+    folder, manifest = export_workbooks(tx, ["Portugal", "Germany"], str(tmp_path), date(2011, 12, 12))
+    assert folder.endswith("/Portugal-Germany-2011-12-12.xlsx")
+    expected = tx.filter("country in ('Portugal', 'Germany')").count()
+    assert manifest.agg({"rows": "sum"}).first()[0] == expected
