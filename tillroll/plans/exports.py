@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
 
@@ -20,9 +21,11 @@ def export_name(countries: Sequence[str] | None, run_date: date, extension: str)
     return f"{'-'.join(countries or [])}-{run_date.isoformat()}.{extension}"
 
 
-def export_root(spark: SparkSession) -> str:
-    """Folder holding the extracts; an export of the same name replaces the earlier one."""
-    return f"{shared_dir(spark)}/tillroll/exports"
+def export_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder holding the extracts of one table folder; an export of the same name
+    replaces the earlier one."""
+    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/tillroll/exports/{tag}"
 
 
 def export_csv(
@@ -42,7 +45,9 @@ def selection_export_csv(
     run_date: date | None = None,
 ) -> DataFrame:
     """Export the selection as CSV and return the rows read back from the export."""
-    path = export_csv(prepared_lines(spark, source_dir), countries, export_root(spark), run_date or date.today())
+    path = export_csv(
+        prepared_lines(spark, source_dir), countries, export_root(spark, source_dir), run_date or date.today()
+    )
     return scan_prepared_csv(spark, path)
 
 
