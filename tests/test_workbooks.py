@@ -75,3 +75,16 @@ def test_export_manifest_sums_to_the_extract(spark, sf_small, tmp_path):
     assert folder.endswith("/Portugal-Germany-2011-12-12.xlsx")
     expected = tx.filter("country in ('Portugal', 'Germany')").count()
     assert manifest.agg({"rows": "sum"}).first()[0] == expected
+
+
+def test_round_trip_keeps_empty_text_apart_from_null(spark, tmp_path):
+    # made-up lines with empty text, null, outer spaces and markup characters
+    rows = [
+        ("1", "A", "", 1, datetime(2011, 1, 1, 8, 0, 59), 1.0, None, " Portugal"),
+        ("2", "B", None, 2, datetime(2011, 1, 1, 8, 30), None, 7, "<Ja&pan>"),
+    ]
+    df = spark.createDataFrame(rows, RAW_LINE_SCHEMA)
+    out = str(tmp_path / "rt")
+    write_workbooks(df, out, SHEET_HEADERS).collect()
+    back = sorted(tuple(r) for r in scan_workbooks(spark, out, RAW_LINE_SCHEMA).drop("sheet").collect())
+    assert back == sorted(rows)
