@@ -62,10 +62,15 @@ def test_feed_rules_in_order(spark):
         ("1", "A", "6", "3", "2011-02-03 10:00:00", "20185.5"),
         ("1", "A", "-6", "-3.25", "2011-02-03 10:00:00", "20185.0"),
         ("1", "A", "6", None, "05/03/2011 12:00", None),
+        ("1", "A", "6", None, "2011-02-03 10:59:60", None),
+        ("1", "A", "6", None, "2011-02-03 24:00:00", ""),
     ]
     df = spark.createDataFrame(rows, "invoice string, stock_code string, quantity string, price string, invoice_time string, customer_id string")
     got = [r[0] for r in df.select(rejection_reason()).collect()]
-    assert got == ["invoice", "stock_code", "quantity", "price", "invoice_time", "customer_id", None, "invoice_time"]
+    assert got == [
+        "invoice", "stock_code", "quantity", "price", "invoice_time", "customer_id", None, "invoice_time",
+        "invoice_time", "invoice_time",
+    ]
     ts = df.select(parsed_invoice_ts()).collect()
     assert ts[6][0] == datetime(2011, 2, 3, 10, 0) and ts[4][0] is None
 
