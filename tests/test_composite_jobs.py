@@ -45,3 +45,10 @@ def test_ad_hoc_sql_binds_parameters(spark, sf_small):
     ).first()["n"]
     expected = analyses.prepared_lines(spark, sf_small).filter("country = 'Portugal'").count()
     assert out == expected
+
+
+def test_script_total_equals_the_total_job(spark, sf_small):
+    import json
+
+    answers = sql.sql_script_results(spark, sf_small).filter("question = 'total_revenue'").collect()
+    assert json.loads(answers[0]["answer"])["revenue"] == analyses.total_revenue(spark, sf_small).first()["revenue"]

@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.common import prepared_lines
 
+# Exact revenue total of a group (decimal sum, returned as a double).
+EXACT_SUM = "CAST(SUM(CAST(price AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(10,0))) AS DOUBLE)"
+
 # The analysis script: five questions asked in turn, from the grand total to the top customers.
 ANALYSIS_SCRIPT = [
-    ("total_revenue", "SELECT SUM(revenue) AS revenue FROM transactions"),
+    ("total_revenue", f"SELECT {EXACT_SUM} AS revenue FROM transactions"),
     (
         "top_product",
-        "SELECT description, stock_code, SUM(revenue) AS revenue FROM transactions "
+        f"SELECT description, stock_code, {EXACT_SUM} AS revenue FROM transactions "
         "GROUP BY description, stock_code ORDER BY revenue DESC NULLS LAST LIMIT 1",
     ),
     (
         "top_countries",
-        "SELECT country, SUM(revenue) AS revenue FROM transactions WHERE revenue >= 0 "
+        f"SELECT country, {EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
         "GROUP BY country ORDER BY revenue DESC NULLS LAST, country NULLS LAST LIMIT 5",
     ),
     (
         "daily_gross_revenue",
-        "SELECT invoice_date, SUM(revenue) AS revenue FROM transactions WHERE revenue >= 0 "
+        f"SELECT invoice_date, {EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
         "GROUP BY invoice_date ORDER BY invoice_date",
     ),
     (
@@ -53,7 +56,7 @@ def ad_hoc_sql_on_transactions(
 ) -> DataFrame:
     """Answer SQL text given at run time; by default the gross revenue per country and year."""
     text = text or (
-        "SELECT country, invoice_year, SUM(revenue) AS revenue, COUNT(*) AS lines FROM transactions "
+        f"SELECT country, invoice_year, {EXACT_SUM} AS revenue, COUNT(*) AS lines FROM transactions "
         "WHERE revenue >= :floor GROUP BY country, invoice_year"
     )
     return sql_query(prepared_lines(spark, source_dir), text, args if args is not None else {"floor": 0})
