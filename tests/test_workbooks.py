@@ -16,7 +16,7 @@ def _sheet(rows_xml):
     return f'<worksheet xmlns="{NS}"><sheetData>{rows_xml}</sheetData></worksheet>'
 
 
-def _hand_made_workbook(path):
+def _hand_made_workbook(path, date1904=False):
     # made-up lines; the second sheet is listed first in the workbook so positions follow workbook order
     shared = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "CustomerID", "Country",
               " MUG, 7\" TALL ", "Portugal", "C1004", "85123A"]
@@ -32,7 +32,8 @@ def _hand_made_workbook(path):
     )
     second = f'<row r="1">{header}</row>'
     with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{NS}" xmlns:r="{REL}"><sheets>'
+        flag = '<workbookPr date1904="1"/>' if date1904 else ""
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{NS}" xmlns:r="{REL}">{flag}<sheets>'
                    '<sheet name="B" sheetId="2" r:id="rId2"/><sheet name="A" sheetId="1" r:id="rId1"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}">'
                    f'<Relationship Id="rId1" Type="{REL}/worksheet" Target="worksheets/sheet1.xml"/>'
@@ -88,3 +89,10 @@ def test_round_trip_keeps_empty_text_apart_from_null(spark, tmp_path):
     write_workbooks(df, out, SHEET_HEADERS).collect()
     back = sorted(tuple(r) for r in scan_workbooks(spark, out, RAW_LINE_SCHEMA).drop("sheet").collect())
     assert back == sorted(rows)
+
+
+def test_reads_the_1904_date_system(spark, tmp_path):
+    _hand_made_workbook(tmp_path / "mac.xlsx", date1904=True)
+    times = sorted(r["invoice_ts"] for r in scan_workbooks(spark, str(tmp_path), RAW_LINE_SCHEMA, sheets=(1,)).collect())
+    # the same serials count from 1904-01-01, 1,462 days after the 1900 system's origin
+    assert times == [datetime(2013, 12, 2, 8, 0), datetime(2014, 1, 3, 9, 0)]
