@@ -5,8 +5,8 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators.prepare import sort_by_time
 from tillroll.plans.common import prepared_lines
 from tillroll.schema import PREPARED_COLUMNS
 from tillroll.session import shared_dir
@@ -25,7 +25,10 @@ def build_prepared(
     """Stack both sheets, derive revenue/date/year, sort by invoice time and write
     Parquet partitioned by invoice year to ``out_path`` (replacing it); return the table as written."""
     tx = prepared_lines(spark, source_dir, drop_missing_customers=drop_missing_customers)
-    write_prepared(sort_by_time(tx), out_path, "parquet")
+    # Year first: the year-partitioned writer needs rows ordered by year, and (year, time)
+    # is the same order as time alone, so no second sort breaks the time order in files.
+    ordered = tx.orderBy(F.asc_nulls_last("invoice_year"), F.asc_nulls_last("invoice_ts"))
+    write_prepared(ordered, out_path, "parquet")
     return spark.read.parquet(out_path).select(*PREPARED_COLUMNS)
 
 
