@@ -59,3 +59,8 @@ def test_no_python_stage(spark, sf_small, job):
 def test_paging_keeps_only_a_page_per_task(spark, sf_small):
     plan = plan_text(dashboard.browse_lines_page(spark, sf_small, ["Portugal"], page=3))
     assert "TakeOrderedAndProject(limit=15, offset=10" in plan
+
+
+def test_table_pages_limit_each_country_before_the_shuffle(spark, sf_small):
+    plan = plan_text(requests.request_table_pages(spark, sf_small))
+    assert "WindowGroupLimit" in plan
