@@ -20,9 +20,16 @@ def contains_ci(text: Column, term: str) -> Column:
     return F.coalesce(F.contains(F.lower(text), F.lower(F.lit(term))), F.lit(False))
 
 
-def all_terms_in_some_column(texts: list[Column], terms: list[str]) -> Column:
-    """Every term occurs in at least one of the columns (true when there are no terms)."""
+def searchable_text(texts: list[Column]) -> Column:
+    """The columns' texts lower-cased and joined by newlines (nulls left out).
+
+    Search terms are split on white space, so no term contains a newline and a
+    term occurs in this text exactly when it occurs in one of the columns."""
+    return F.lower(F.concat_ws("\n", *texts))
+
+
+def all_terms_in(text: Column, terms: list[str]) -> Column:
+    """Every (already lower-case) term occurs in ``text``; true when there are no terms."""
     if not terms:
         return F.lit(True)
-    per_term = [reduce(lambda a, b: a | b, [contains_ci(t, term) for t in texts]) for term in terms]
-    return reduce(lambda a, b: a & b, per_term)
+    return reduce(lambda a, b: a & b, [F.contains(text, F.lower(F.lit(t))) for t in terms])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.text import all_terms_in_some_column, contains_ci, search_terms
+from tillroll.functions.text import all_terms_in, contains_ci, search_terms, searchable_text
 
 # The dashboard's default country selection.
 DEFAULT_COUNTRIES = ("Portugal",)
@@ -120,7 +120,9 @@ def search_rows(df: DataFrame, text: str | None, columns: Sequence[str] = SEARCH
     """Whole-table search: each white-space separated term must occur, ignoring case,
     in the text of at least one of ``columns``. No terms keeps every row."""
     terms = list(dict.fromkeys(search_terms(text)))
-    return df.filter(all_terms_in_some_column([_text_of(df, c) for c in columns], terms))
+    if not terms:
+        return df
+    return df.filter(all_terms_in(searchable_text([_text_of(df, c) for c in columns]), terms))
 
 
 def select_numeric(df: DataFrame) -> DataFrame:
