@@ -64,3 +64,8 @@ def test_paging_keeps_only_a_page_per_task(spark, sf_small):
 def test_table_pages_limit_each_country_before_the_shuffle(spark, sf_small):
     plan = plan_text(requests.request_table_pages(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_top_codes_per_country_limit_before_the_shuffle(spark, sf_small):
+    plan = plan_text(analyses.top_products_per_country(spark, sf_small))
+    assert "WindowGroupLimit" in plan
