@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,15 @@ def bounded_sample(rows: DataFrame, group: str, key: str, rows_per_group: int) -
     return rows.where(keep)
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> pd.DataFrame:
+    """About ``rows_per_class`` texts of every class on the driver, columns ``text`` and ``label``.
+
+    The labels are sampled first, so that the join broadcasts a bounded table.
+    """
+    chosen = bounded_sample(labels.select("doc_id", F.col(label).alias("label")), "label", "doc_id", rows_per_class)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "label").toPandas()
+
+
 def stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back: later steps survive lost executors."""
     path = f"{shared_dir(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"

@@ -30,7 +30,8 @@ def words_of(text: Column) -> Column:
 
 
 def _window_hash(word_hashes: Column, first: Column, length: int) -> Column:
-    return F.xxhash64(*[F.get(word_hashes, first + k) for k in range(length)])
+    """Hash of every third word of a window, which is enough to find it; hits are verified in full."""
+    return F.xxhash64(*[F.get(word_hashes, first + k) for k in range(0, length, 3)])
 
 
 def _words_and_hashes(text: Column, length: int) -> Column:
@@ -66,7 +67,7 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
         .groupBy("length", "passage")
         .agg(F.collect_set("item").alias("items"))
     )
-    # shorter windows are hashed as far as they go: null adds nothing to a hash
+    # shorter windows are hashed as far as they go, since null adds nothing to a hash
     word_hashes = F.transform("passage", lambda w: F.xxhash64(w))
     return passages.select("length", _window_hash(word_hashes, F.lit(0), WINDOW_WORDS).alias("hash"), "passage", "items")
 

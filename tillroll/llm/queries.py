@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, interleave, language, packing
-from tillroll.llm.common import fold_of
+from tillroll.llm import decontamination, interleave, language, near_duplicates, packing, quality, toxicity
+from tillroll.llm.common import fold_of, labelled_sample
 from tillroll.sources.tables import read_table
 
 SHARDS = 16
@@ -71,3 +71,29 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    classes = near_duplicates.duplicate_classes(spark, read_table(spark, source_dir, "documents"))
+    return classes.select(F.col("key").alias("doc_id"), "class_id", "n_links")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    documents = read_table(spark, source_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(labelled_sample(documents, labels, "toxic", toxicity.SAMPLE_PER_CLASS))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, source_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    net = quality.fit_quality(labelled_sample(documents, labels, "quality", quality.SAMPLE_PER_CLASS))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_of(net)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
