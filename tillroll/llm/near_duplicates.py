@@ -63,12 +63,12 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ShingleWeights:
-    """Weight of a shingle's feature: 1 if every text has it, up to 2 for the rarest."""
+    """Rarity of a shingle's feature (1 if every text has it, up to 2) times 1 + ln of its count in the text."""
 
     rarity: np.ndarray
 
     def of(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return self.rarity[(found >> np.uint64(46)).astype(np.int64)] * counts.astype(np.float32)
+        return self.rarity[(found >> np.uint64(46)).astype(np.int64)] * (1 + np.log(counts.astype(np.float32)))
 
 
 def fit_weights(texts: DataFrame, text: str = "text") -> ShingleWeights:
@@ -177,24 +177,25 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights) -> Da
 
 
 def link_nodes(spark: SparkSession, members: DataFrame, texts: DataFrame, weights: ShingleWeights, similarity: float) -> DataFrame:
-    """Links (node, leader) between similar texts of a bucket.
+    """Links (node, leader) that connect all similar texts sharing a bucket; rows of ``members``: bucket, node.
 
-    The least node of a bucket leads it; all others are compared with it.  Those
-    that aren't similar form a smaller bucket and go on without it, until no
-    bucket holds two texts.  Rows of ``members``: bucket, node.
+    The least node of a bucket leads it and is compared with all others, which
+    joins a group of near copies at the cost of one comparison each.  Where a
+    bucket still holds texts that nothing connects, those are compared across
+    the groups, never within one.
     """
-    links = None
-    while True:
-        leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        led = stored(spark, members.join(leaders.drop("n"), "bucket").where("node <> leader"), "led")
-        if led.isEmpty():
-            return links if links is not None else spark.createDataFrame([], "node binary, leader binary")
-        compared = stored(spark, _compared(led.select("node", "leader").distinct(), texts, weights), "compared")
-        close = compared.where(F.col("similarity") >= similarity).select("node", "leader")
-        links = close if links is None else links.unionByName(close)
-        members = led.join(compared.where(F.col("similarity") < similarity), ["node", "leader"]).select(
-            F.xxhash64("bucket", "leader").alias("bucket"), "node"
-        )
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
+    led = members.join(leaders, "bucket").where("node <> leader").select("node", "leader").distinct()
+    first = stored(spark, _compared(led, texts, weights), "compared")
+    links = first.where(F.col("similarity") >= similarity).select("node", "leader")
+    grouped = members.join(connected(spark, links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = stored(spark, grouped, "grouped")
+    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("bucket")
+    open_ = grouped.join(mixed, "bucket")
+    other = open_.select("bucket", F.col("node").alias("leader"), F.col("root").alias("other"))
+    across = open_.join(other, "bucket").where("root <> other and node > leader").select("node", "leader").distinct()
+    second = _compared(across.join(first, ["node", "leader"], "left_anti"), texts, weights)
+    return links.unionByName(second.where(F.col("similarity") >= similarity).select("node", "leader"))
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:

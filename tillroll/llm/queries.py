@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, interleave, language, near_duplicates, packing, quality, toxicity
+from tillroll.llm import (
+    decontamination,
+    interleave,
+    language,
+    licences,
+    near_duplicates,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+    vectors,
+)
 from tillroll.llm.common import fold_of, labelled_sample
 from tillroll.sources.tables import read_table
 
@@ -97,3 +108,21 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     net = quality.fit_quality(labelled_sample(documents, labels, "quality", quality.SAMPLE_PER_CLASS))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_of(net)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return vectors.nearest(spark, embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of tokens of every document under the unigram reading of a public vocabulary."""
+    count = token_counts.token_count_of(_tokenizer("piece_bpe_32k.model"))
+    return read_table(spark, source_dir, "documents").select("doc_id", count("text").alias("n_tokens"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licence notices in every document, by paragraph."""
+    documents = read_table(spark, source_dir, "documents")
+    return documents.select("doc_id", licences.licences_of(licences.fit_licences(documents))("text").alias("notices"))
