@@ -25,6 +25,8 @@ from tillroll.llm.common import stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 4  # finds 99.8 % of the pairs of similarity 0.8, more above
+LEADER_ROUNDS = 2  # times a bucket is led by one text before the rest is compared across groups
+SMALL_BUCKET = 40  # texts of a bucket that are compared across groups
 FEATURES = 1 << 18  # shingles are hashed to this many document-frequency counters
 SLICE = 4096  # shingles sampled at once
 BROADCAST_NODES = 2_000_000  # 16-byte text ids, about 100 MB as a hash table
@@ -179,23 +181,57 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights) -> Da
 def link_nodes(spark: SparkSession, members: DataFrame, texts: DataFrame, weights: ShingleWeights, similarity: float) -> DataFrame:
     """Links (node, leader) that connect all similar texts sharing a bucket; rows of ``members``: bucket, node.
 
-    The least node of a bucket leads it and is compared with all others, which
-    joins a group of near copies at the cost of one comparison each.  Where a
-    bucket still holds texts that nothing connects, those are compared across
-    the groups, never within one.
+    A bucket is led by its most central text, the one that meets the most others
+    over all its buckets: in a group of near copies that is the original or close
+    to it.  Comparing the others with it joins such a group at the cost of one
+    comparison each.  Where a bucket still holds texts that nothing connects,
+    the next central one leads it, and in the end the texts of buckets of up to
+    SMALL_BUCKET are compared across the groups, never within one.  Two texts
+    that resemble each other more than the middle of their crowd share samples
+    that the crowd lacks, and so meet in such a small bucket as well.
     """
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    led = members.join(leaders, "bucket").where("node <> leader").select("node", "leader").distinct()
-    first = stored(spark, _compared(led, texts, weights), "compared")
-    links = first.where(F.col("similarity") >= similarity).select("node", "leader")
-    grouped = members.join(connected(spark, links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grouped = stored(spark, grouped, "grouped")
-    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("bucket")
-    open_ = grouped.join(mixed, "bucket")
-    other = open_.select("bucket", F.col("node").alias("leader"), F.col("root").alias("other"))
-    across = open_.join(other, "bucket").where("root <> other and node > leader").select("node", "leader").distinct()
-    second = _compared(across.join(first, ["node", "leader"], "left_anti"), texts, weights)
-    return links.unionByName(second.where(F.col("similarity") >= similarity).select("node", "leader"))
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    meets = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("meets"))
+    grouped = stored(spark, members.join(meets, "node").withColumn("root", F.col("node")), "grouped")
+    links = compared = None
+    for turn in range(LEADER_ROUNDS + 1):
+        mixed = grouped.groupBy("bucket").agg(
+            F.min("root").alias("low"),
+            F.max("root").alias("high"),
+            F.max(F.struct("meets", "node", "root")).alias("lead"),
+            F.count(F.lit(1)).alias("size"),
+        )
+        mixed = mixed.where("low <> high")
+        if turn == LEADER_ROUNDS:
+            mixed = mixed.where(F.col("size") <= SMALL_BUCKET)
+        mixed = mixed.select("bucket", "lead")
+        open_ = grouped.join(mixed, "bucket")
+        if turn < LEADER_ROUNDS:
+            pairs = open_.select("node", "root", F.col("lead.node").alias("leader"), F.col("lead.root").alias("other"))
+        else:
+            others = open_.select("bucket", F.col("node").alias("leader"), F.col("root").alias("other"))
+            pairs = open_.select("bucket", "node", "root").join(others, "bucket").where("root < other")
+        pairs = pairs.where("root <> other").select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader"))
+        pairs = pairs.distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["node", "leader"], "left_anti")
+        new = stored(spark, _compared(pairs, texts, weights), "compared")
+        close = new.where(F.col("similarity") >= similarity).select("node", "leader")
+        links = close if links is None else links.unionByName(close)
+        compared = new if compared is None else compared.unionByName(new)
+        if turn < LEADER_ROUNDS:
+            roots = connected(spark, links)
+            # who has led steps back
+            led = mixed.select("bucket", F.col("lead.node").alias("node"), F.lit(True).alias("led"))
+            grouped = grouped.drop("root").join(roots, "node", "left").join(led, ["bucket", "node"], "left")
+            grouped = stored(
+                spark,
+                grouped.select(
+                    "bucket", "node", F.when(F.col("led"), 0).otherwise(F.col("meets")).alias("meets"), F.coalesce("root", "node").alias("root")
+                ),
+                "grouped",
+            )
+    return links
 
 
 def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
