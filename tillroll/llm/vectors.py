@@ -23,9 +23,9 @@ SAMPLE_ROWS = 20_000  # vectors on which the centroids are fitted
 LIST_ROWS = 200  # vectors of the table per posting list, as long as the sample gives every list SAMPLE_PER_LIST
 SAMPLE_PER_LIST = 8
 NEIGHBOURS = 24  # edges of a centroid in the graph
-BEAM = 128  # centroids that a graph search keeps, and so the most lists a query reads
+BEAM = 128  # centroids that the search for a query keeps, and so the most lists it reads
 COPIES, COPY_RATIO = 4, 1.04  # lists a vector is kept in: those at most so much farther than the nearest
-LIST_RATIO = 1.12  # the same for the lists a query reads
+LIST_RATIO = 1.09  # the same for the lists a query reads
 BLOCK_ROWS = 4096  # rows of a list compared in one task; longer lists are split
 QUERY_ROWS = 1024  # the same for its queries
 
@@ -119,7 +119,7 @@ def placed(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> Da
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.iloc[at : at + 1024]
-                order, distance = graph.search(unit(np.stack(part["vector"]).astype(float)))
+                order, distance = graph.search(unit(np.stack(part["vector"]).astype(float)), 4 * most if most < BEAM else BEAM)
                 row, column = np.nonzero(distance[:, :most] <= ratio * distance[:, :1])
                 yield part.iloc[row].assign(list=order[row, column])
 
@@ -142,8 +142,9 @@ def _nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.D
             near = np.flatnonzero(scores >= max(least - 1e-9, -2.0))
             exact = (vectors[near] * vector).sum(axis=1) / (lengths[near] * np.sqrt((vector * vector).sum()))
             best = np.lexsort((ids[near], -exact))[:k]
-            out.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            out.append((np.full(len(best), query), ids[near][best], exact[best]))
+    columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
 def nearest(
