@@ -111,6 +111,9 @@ def approx_top_products_by_units(lines: DataFrame, share: float = 0.005, counter
 
 
 def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each line independently with probability ``fraction`` (every country gets
-    its proportional share). The same seed over the same input gives the same rows."""
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each line with probability ``fraction`` (every country gets its proportional share).
+
+    A hash of the seed and the line decides, so the same seed and input give the same
+    rows however the files are split; lines equal in every column are kept or left together."""
+    steps = 1 << 30
+    return lines.where(F.pmod(F.xxhash64(F.lit(seed), *lines.columns), F.lit(steps)) < int(fraction * steps))

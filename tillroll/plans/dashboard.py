@@ -127,15 +127,16 @@ def filter_lines_by_columns(
     ranges: dict | None = None,
     contains: dict | None = None,
 ) -> DataFrame:
-    """The browser's per-column filters, all combined (example filters by default)."""
-    ranges = EXAMPLE_RANGES if ranges is None else ranges
-    contains = EXAMPLE_CONTAINS if contains is None else contains
-    return filter_columns(project_lines(prepared_lines(spark, source_dir)), ranges, contains)
+    """The browser's per-column filters, all combined; one that isn't given filters nothing."""
+    return filter_columns(project_lines(prepared_lines(spark, source_dir)), ranges or {}, contains or {})
 
 
 FILTER_LINES_BY_COLUMNS_SQL = f"""
 SELECT invoice, CAST(invoice_ts AS DATE) AS invoice_date, stock_code, description, quantity, price,
-  CAST(customer_id AS BIGINT) AS customer_id, country FROM {L}
+  CAST(customer_id AS BIGINT) AS customer_id, country FROM {L}"""
+
+# The lines that EXAMPLE_RANGES and EXAMPLE_CONTAINS keep.
+EXAMPLE_FILTERS_SQL = f"""{FILTER_LINES_BY_COLUMNS_SQL}
 WHERE quantity BETWEEN 1 AND 24 AND price BETWEEN 0.5 AND 5.0
   AND CAST(invoice_ts AS DATE) BETWEEN DATE '2010-06-01' AND DATE '2011-05-31'
   AND contains(lower(description), 'bag') AND contains(lower(country), 'united')"""

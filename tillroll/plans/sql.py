@@ -18,9 +18,9 @@ EXACT_SUM = "CAST(SUM(CAST(price AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(10
 ANALYSIS_SCRIPT = [
     ("total_revenue", f"SELECT {EXACT_SUM} AS revenue FROM transactions"),
     (
-        "top_product",
+        "revenue_by_product",
         f"SELECT description, stock_code, {EXACT_SUM} AS revenue FROM transactions "
-        "GROUP BY description, stock_code ORDER BY revenue DESC NULLS LAST LIMIT 1",
+        "GROUP BY description, stock_code ORDER BY revenue DESC NULLS LAST",
     ),
     (
         "top_countries",

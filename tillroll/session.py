@@ -60,6 +60,9 @@ def shared_dir(spark: SparkSession) -> str:
     found = _checkpoint_dir(spark)
     if found:
         return found.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     made = tempfile.mkdtemp(prefix="tillroll-")
     spark.sparkContext.setCheckpointDir(made)
     return made
