@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.feed_rules import parsed_invoice_ts, rejection_reason
 from tillroll.functions.labels import currency_label
-from tillroll.functions.money import format_money
+from tillroll.functions.money import format_money, revenue_sum
 from tillroll.operators.selection import filter_columns, page_rows, search_rows
 
 
@@ -80,3 +81,11 @@ def test_repartitioning_changes_no_total(spark):
     a = df.groupBy("k").agg(F.sum(F.col("v").cast("decimal(18,6)")).cast("double").alias("s")).orderBy("k").collect()
     b = df.repartition(17).groupBy("k").agg(F.sum(F.col("v").cast("decimal(18,6)")).cast("double").alias("s")).orderBy("k").collect()
     assert a == b
+
+
+def test_totals_count_every_price_or_fail(spark):
+    lines = spark.createDataFrame([(2, 1e12), (1, 0.25), (3, None)], "quantity int, price double")
+    assert lines.select(revenue_sum()).first()[0] == 2e12 + 0.25
+    for price in (float("inf"), float("nan"), 1e30):
+        with pytest.raises(Exception, match="price can't be summed"):
+            lines.unionByName(spark.createDataFrame([(1, price)], lines.schema)).select(revenue_sum()).collect()

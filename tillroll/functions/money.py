@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unit prices carry at most a few decimals; six keeps sub-cent prices exact.
-PRICE_DECIMAL = "decimal(18,6)"
+# Unit prices carry at most a few decimals; six keeps sub-cent prices exact.  Times a
+# ten-digit quantity this fills the widest decimal.
+PRICE_DECIMAL = "decimal(27,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,8 +28,11 @@ def line_revenue(quantity: Column | str = "quantity", price: Column | str = "pri
 
 def exact_revenue(quantity: Column | str = "quantity", price: Column | str = "price") -> Column:
     """Quantity x price as an exact decimal, for summing. A price that is not a finite
-    number within the decimal's range counts as missing instead of failing the job."""
-    return _col(price).try_cast(PRICE_DECIMAL) * _col(quantity).cast("decimal(10,0)")
+    number within the decimal's range fails the job: no total leaves a line out unsaid."""
+    p = _col(price)
+    refused = F.raise_error(F.concat(F.lit("price can't be summed: "), p.cast("string"))).cast(PRICE_DECIMAL)
+    exact = F.coalesce(p.try_cast(PRICE_DECIMAL), F.when(p.isNotNull(), refused))
+    return exact * _col(quantity).cast("decimal(10,0)")
 
 
 def money_sum(amount: Column) -> Column:
