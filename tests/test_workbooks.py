@@ -4,6 +4,8 @@ customer header spelling) and writing with the sheet row limit and repeated runs
 import zipfile
 from datetime import datetime
 
+import pytest
+
 from tillroll.schema import RAW_LINE_SCHEMA, SHEET_HEADERS
 from tillroll.sources.workbook import scan_workbooks, write_workbooks
 
@@ -96,3 +98,20 @@ def test_reads_the_1904_date_system(spark, tmp_path):
     times = sorted(r["invoice_ts"] for r in scan_workbooks(spark, str(tmp_path), RAW_LINE_SCHEMA, sheets=(1,)).collect())
     # the same serials count from 1904-01-01, 1,462 days after the 1900 system's origin
     assert times == [datetime(2013, 12, 2, 8, 0), datetime(2014, 1, 3, 9, 0)]
+
+
+def test_keeps_control_characters(spark, tmp_path):
+    # made-up descriptions with characters that XML can't hold, and one that looks like their escape
+    texts = ["a\x0bb", "\x00", "c\r\nd", "_x000B_", "_x", "e\uffff"]
+    rows = [(str(i), "A", t, 1, datetime(2011, 1, 1, 8, 0), 1.0, None, "Japan") for i, t in enumerate(texts)]
+    out = str(tmp_path / "book")
+    write_workbooks(spark.createDataFrame(rows, RAW_LINE_SCHEMA), out, SHEET_HEADERS).collect()
+    assert sorted(tuple(r)[1:] for r in scan_workbooks(spark, out, RAW_LINE_SCHEMA).collect()) == rows
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    out = str(tmp_path / "book")
+    rows = spark.createDataFrame([("1", "A")], "invoice string, stock_code string")
+    write_workbooks(rows, out, SHEET_HEADERS).collect()
+    with pytest.raises(Exception, match="columns missing from the header"):
+        scan_workbooks(spark, out, RAW_LINE_SCHEMA).collect()
