@@ -10,14 +10,18 @@ from tillroll.plans import analyses, dashboard, report, sql
 
 
 def test_dashboard_refresh_parts(spark, sf_small):
-    out = dashboard.dashboard_refresh(spark, sf_small, ["Portugal", "Germany"]).cache()
-    trend = out.filter("view = 'trend'").select(F.col("key").cast("date"), "value")
-    alone = analyses.daily_revenue_trend(spark, sf_small, ["Portugal", "Germany"])
-    assert same_rows(spark_rows(trend), spark_rows(alone)) is None
-    page = out.filter("view = 'table'")
-    assert page.count() == dashboard.browse_lines_page(spark, sf_small, ["Portugal", "Germany"]).count()
-    located = {r["key"] for r in out.filter("view = 'map'").collect()}
-    assert located == {r["country"] for r in analyses.sales_by_country_map(spark, sf_small, ["Portugal", "Germany"]).collect()}
+    chosen = ["Portugal", "Germany"]
+    out = dashboard.dashboard_refresh(spark, sf_small, chosen).cache()
+    alone = {
+        "trend": analyses.daily_revenue_trend(spark, sf_small, chosen),
+        "top_products": analyses.top_selling_products(spark, sf_small, chosen),
+        "table": dashboard.browse_lines_page(spark, sf_small, chosen),
+        "map": analyses.sales_by_country_map(spark, sf_small, chosen),
+    }
+    assert {r["view"] for r in out.select("view").distinct().collect()} <= set(alone)
+    for view, rows in alone.items():
+        part = out.filter(F.col("view") == view).select(*rows.columns)
+        assert same_rows(spark_rows(part), spark_rows(rows)) is None, view
 
 
 def test_selection_report_parts(spark, sf_small):

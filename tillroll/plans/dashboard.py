@@ -4,6 +4,7 @@ filters, and the refresh of all views after the selection changes."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,38 +153,15 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Recompute the four views of a new selection from one shared filtered scan.
 
-    The selection's lines are read once and cached; the trend, top-products,
-    line-page and map views are computed from that cache and returned as one
-    long table: ``view``, ``key`` (day, product, line or country) and the
-    view's figures as ``value`` / ``text``."""
+    The selection's lines are read once and cached.  The result holds the full rows
+    of the daily trend, the top products, the line page and the map one below the
+    other: ``view`` names the part, and columns that a part doesn't have are null."""
     selected = filter_countries(prepared_lines(spark, source_dir), countries).cache()
-    trend = sales.daily_revenue(selected, countries).select(
-        F.lit("trend").alias("view"),
-        F.col("invoice_date").cast("string").alias("key"),
-        F.col("revenue").alias("value"),
-        F.lit(None).cast("string").alias("text"),
-    )
-    wide = sales.top_selling_products(selected, countries, threshold)
-    years = [c for c in wide.columns if c.startswith("Y")]
-    top = wide.select(
-        "description", F.explode(F.array(*[F.struct(F.lit(y).alias("y"), F.col(y).alias("q")) for y in years])).alias("c")
-    ).filter(F.col("c.q").isNotNull())
-    top = top.select(
-        F.lit("top_products").alias("view"),
-        F.col("description").alias("key"),
-        F.col("c.q").cast("double").alias("value"),
-        F.col("c.y").alias("text"),
-    )
-    page_df = browse_page(selected, countries, search, page, 5).select(
-        F.lit("table").alias("view"),
-        F.concat_ws("|", "invoice", "stock_code").alias("key"),
-        F.col("quantity").cast("double").alias("value"),
-        F.col("price_text").alias("text"),
-    )
-    located = sales.sales_by_country(selected, read_coords(spark, source_dir), countries).select(
-        F.lit("map").alias("view"),
-        F.col("country").alias("key"),
-        F.col("revenue").alias("value"),
-        F.col("label").alias("text"),
-    )
-    return trend.unionByName(top).unionByName(page_df).unionByName(located)
+    parts = {
+        "trend": sales.daily_revenue(selected, countries),
+        "top_products": sales.top_selling_products(selected, countries, threshold),
+        "table": browse_page(selected, countries, search, page, 5),
+        "map": sales.sales_by_country(selected, read_coords(spark, source_dir), countries),
+    }
+    named = [rows.select(F.lit(view).alias("view"), "*") for view, rows in parts.items()]
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
