@@ -9,11 +9,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tillroll.plans import activity, analyses, dashboard, exports, feed, insights, prepare, report, requests, sql
+from tillroll.plans import activity, analyses, dashboard, exports, feed, insights, prepare, report, requests, sql, summary
 from tillroll.session import local_session
 from tillroll.streaming import views
 
-JOB_MODULES = [analyses, activity, dashboard, exports, feed, insights, prepare, report, requests, sql, views]
+JOB_MODULES = [analyses, activity, dashboard, exports, feed, insights, prepare, report, requests, sql, summary, views]
 
 # Functions of the modules above that are helpers rather than jobs.
 NOT_JOBS = {
@@ -32,6 +32,7 @@ NOT_JOBS = {
     "write_sheet_lines",
     "read_store",
     "write_request_extracts",
+    "write_reports",
     "register_transactions",
     "sql_query",
 }

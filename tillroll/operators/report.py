@@ -8,7 +8,7 @@ line-level input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,13 @@ def summary_stats(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return wide.select(F.inline(F.array(*per_column)))
 
 
+def histogram_bins(value: Column, lowest: Column, width: float) -> tuple[Column, Column]:
+    """Origin of the histogram whose least value is ``lowest``, and the bin number of ``value``."""
+    w = F.lit(float(width))
+    origin = (F.floor(lowest / w - F.lit(0.5)) + F.lit(0.5)) * w
+    return origin, F.greatest(F.ceil((value - origin) / w) - F.lit(1), F.lit(0))
+
+
 def histogram(df: DataFrame, column: str = "revenue", width: float = 1.0) -> DataFrame:
     """Fixed-width histogram, bins closed on the right, the minimum in the first bin.
 
@@ -81,9 +88,7 @@ def histogram(df: DataFrame, column: str = "revenue", width: float = 1.0) -> Dat
     minimum is a scalar subquery evaluated once, not a join."""
     values = df.filter(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_x"))
     w = F.lit(float(width))
-    lowest = values.select(F.min("_x")).scalar()
-    origin = (F.floor(lowest / w - F.lit(0.5)) + F.lit(0.5)) * w
-    index = F.greatest(F.ceil((F.col("_x") - origin) / w) - F.lit(1), F.lit(0))
+    origin, index = histogram_bins(F.col("_x"), values.select(F.min("_x")).scalar(), width)
     return (
         values.groupBy(index.alias("_i"))
         .agg(F.count(F.lit(1)).alias("day_count"))

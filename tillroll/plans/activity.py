@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, quality
+from tillroll.operators import baskets, customers, products, quality, returns
 from tillroll.operators.prepare import union_periods
 from tillroll.plans.common import REVENUE_SUM_SQL, STACKED_LINES_SQL, prepared_lines
 from tillroll.sources.tables import read_coords, read_sheets
@@ -147,3 +147,23 @@ CUSTOMER_COUNTRY_CHANGES_SQL = f"""
 SELECT CAST(customer_id AS BIGINT) AS customer_id, COUNT(DISTINCT country) AS country_count,
   list_sort(list(DISTINCT country)) AS countries, COUNT(*) AS lines
 FROM {L} WHERE customer_id IS NOT NULL AND country IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT country) >= 2"""
+
+
+def build_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One product code and one product name per stock code, so that spellings don't split totals."""
+    return products.product_master(prepared_lines(spark, source_dir))
+
+
+def trace_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every returned line with the sale it takes back, to charge returns to the original invoice and month."""
+    return returns.trace_returns(prepared_lines(spark, source_dir))
+
+
+TRACE_RETURNS_TO_SALES_SQL = f"""
+WITH sales AS (
+  SELECT customer_id, stock_code, invoice_ts AS sale_ts, MAX(invoice) AS sale_invoice FROM {L}
+  WHERE NOT starts_with(invoice, 'C') AND quantity > 0 AND customer_id IS NOT NULL GROUP BY ALL)
+SELECT r.invoice, r.stock_code, CAST(r.customer_id AS BIGINT) AS customer_id, r.invoice_ts, r.quantity,
+  r.quantity * r.price AS revenue, s.sale_invoice, s.sale_ts
+FROM (SELECT * FROM {L} WHERE starts_with(invoice, 'C')) r ASOF LEFT JOIN sales s
+  ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code AND r.invoice_ts >= s.sale_ts"""

@@ -7,10 +7,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.prepare import add_derived_columns, type_raw_lines, with_listed_countries, without_shared_copies
 from tillroll.plans.common import prepared_lines
 from tillroll.schema import PREPARED_COLUMNS
 from tillroll.session import shared_dir
 from tillroll.sources.files import write_prepared
+from tillroll.sources.tables import read_coords, read_sheets
 
 
 def prepared_output_path(spark: SparkSession, source_dir: str, variant: str) -> str:
@@ -51,3 +53,26 @@ SELECT invoice, stock_code, description, quantity, invoice_ts, price, CAST(custo
 FROM (SELECT * FROM lines_sheet1 UNION ALL SELECT * FROM lines_sheet2)"""
 
 KNOWN_CUSTOMER_LINES_SQL = PREPARED_LINES_SQL + "\nWHERE customer_id IS NOT NULL"
+
+
+def consolidate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table free of double counting: lines that both sheets hold count once, and countries are
+    spelled as in the coordinates table. Written partitioned by year, replacing the earlier table."""
+    raw = without_shared_copies(*read_sheets(spark, source_dir))
+    lines = add_derived_columns(type_raw_lines(with_listed_countries(raw, read_coords(spark, source_dir))))
+    path = prepared_output_path(spark, source_dir, "consolidated")
+    write_prepared(lines, path, "parquet")
+    return spark.read.parquet(path).select(*PREPARED_COLUMNS)
+
+
+CONSOLIDATED_LINES_SQL = """
+WITH numbered AS (
+  SELECT *, 1 AS sheet, ROW_NUMBER() OVER (PARTITION BY invoice, stock_code, description, quantity, invoice_ts, price, customer_id, country) AS copy FROM lines_sheet1
+  UNION ALL
+  SELECT *, 2 AS sheet, ROW_NUMBER() OVER (PARTITION BY invoice, stock_code, description, quantity, invoice_ts, price, customer_id, country) AS copy FROM lines_sheet2),
+kept AS (SELECT DISTINCT * EXCLUDE (sheet) FROM numbered),
+listed AS (SELECT lower(trim(country)) AS k, MIN(country) AS name FROM country_coords GROUP BY 1)
+SELECT invoice, stock_code, description, quantity, invoice_ts, price, CAST(customer_id AS BIGINT) AS customer_id,
+  COALESCE(name, trim(country)) AS country, quantity * price AS revenue, CAST(invoice_ts AS DATE) AS invoice_date,
+  CAST(year(invoice_ts) AS INTEGER) AS invoice_year
+FROM kept LEFT JOIN listed ON k = lower(trim(country))"""
