@@ -4,7 +4,7 @@ stages)."""
 
 import pytest
 
-from tillroll.plans import activity, analyses, dashboard, report, requests
+from tillroll.plans import activity, analyses, dashboard, insights, report, requests
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -69,3 +69,8 @@ def test_table_pages_limit_each_country_before_the_shuffle(spark, sf_small):
 def test_top_codes_per_country_limit_before_the_shuffle(spark, sf_small):
     plan = plan_text(analyses.top_products_per_country(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_best_sellers_read_each_sheet_once(spark, sf_small):
+    plan = insights.approx_top_products_by_units(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1

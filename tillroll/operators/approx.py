@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,8 +104,9 @@ def approx_top_products_by_units(lines: DataFrame, share: float = 0.005, counter
     merged = summaries.groupBy("stock_code").agg(
         F.sum("units").alias("units"), F.sum("partition_total").alias("_total")
     )
-    total = merged.select(F.sum("_total")).scalar()
-    return merged.filter(F.col("stock_code").isNotNull() & (F.col("units") >= F.lit(share) * total)).select(
+    # One row per code of the summaries, so the window over all of them is small and the lines are read once.
+    known = merged.withColumn("_all", F.sum("_total").over(Window.partitionBy()))
+    return known.filter(F.col("stock_code").isNotNull() & (F.col("units") >= F.lit(share) * F.col("_all"))).select(
         "stock_code", F.col("units").cast("bigint").alias("units")
     )
 
