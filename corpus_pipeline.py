@@ -28,8 +28,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the profiles recognise; texts without letters have none."""
+    """Documents in a language that the profiles recognise; texts without letters have none.
+
+    Where no document names its language there are no profiles, and every text with letters stays.
+    """
     profiles = language.fit_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_of(profiles)("text")["language"] != language.UNDETERMINED)
 
 

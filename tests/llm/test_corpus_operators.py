@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (
     decontamination,
     interleave,
@@ -223,3 +224,9 @@ def test_licence_notices_are_found(spark, sf_mid):
     found = documents.select("text", licences.licences_of(model)("text").alias("found")).collect()
     plain = [bool(re.search(r"(?m)^.*(License|licensed under|Licensed under)", r.text or "")) for r in found]
     assert [bool(r.found) for r in found] == plain
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.remove_unidentified(spark, unlabelled, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 5, 6, 7]
