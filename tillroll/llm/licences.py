@@ -1,4 +1,4 @@
-"""Finding licence notices paragraph by paragraph.
+"""Finding licence notices in single lines and in paragraphs wrapped over several lines.
 
 A logistic regression over single words and word pairs names the licence family
 of a paragraph or "unknown".  Its probability must reach a level that, in
@@ -58,13 +58,17 @@ WORD = re.compile(r"[^\W_]+")
 VARIANTS = 60  # altered copies of each notice to learn from
 ORDINARY = 3000  # paragraphs of the texts themselves to learn "unknown" from
 SHARED = 0.6  # part of a notice's n-grams that a confirmed paragraph holds
+LONGEST = max(len(WORD.findall(n)) for texts in NOTICES.values() for n in texts)  # words of a notice
 
 
-def grams(paragraph: str) -> list[str]:
-    words = WORD.findall(paragraph.lower())
+def grams_of(words: list[str]) -> list[str]:
     return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
+def grams(paragraph: str) -> list[str]:
+    return grams_of(WORD.findall(paragraph.lower()))
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     families: list[str]  # the last one is "unknown"
@@ -80,7 +84,10 @@ class LicenceModel:
 
     def classify(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, probability and shared part of the nearest notice, or None for an ordinary paragraph."""
-        present = grams(paragraph)
+        return self.classify_words(WORD.findall(paragraph.lower()))
+
+    def classify_words(self, words: list[str]) -> tuple[str, float, float] | None:
+        present = grams_of(words)
         found = [self.index[g] for g in present if g in self.index]
         if not found:
             return None
@@ -92,6 +99,59 @@ class LicenceModel:
         shared = max(len(held & n) / len(n) for n in self.notices[self.families[best]])
         return (self.families[best], float(p[best]), shared) if shared >= SHARED else None
 
+    def notices_in(self, text: str) -> list[tuple[int, str, float, float]]:
+        """Line, family, probability and shared part of every notice, by line.
+
+        Neighbouring lines that hold words but no notice of their own are read
+        on as one paragraph; comment signs are no words.
+        """
+        found, run = [], []
+        for at, line in enumerate(text.split("\n")):
+            words = WORD.findall(line.lower())
+            hit = self.classify_words(words)
+            if hit:
+                found.append((at, *hit))
+            if words and not hit:
+                run.append((at, words))
+            else:
+                found += self._wrapped(run)
+                run = []
+        return sorted(found + self._wrapped(run))
+
+    def _wrapped(self, run: list[tuple[int, list[str]]]) -> list[tuple[int, str, float, float]]:
+        """Notices that go over several lines; windows overlap so far that one of them holds each notice whole."""
+        if len(run) < 2:
+            return []
+        words = [w for _, line in run for w in line]
+        held = set(grams_of(words))
+        if not any(len(n & held) >= SHARED * len(n) for notices in self.notices.values() for n in notices):
+            return []
+        lines = [at for at, line in run for _ in line]
+        found: list[tuple[int, int, tuple[str, float, float]]] = []  # first word, end, hit
+        for start in range(0, max(1, len(words) - LONGEST), LONGEST // 2):
+            part = words[start : start + 2 * LONGEST]
+            if not (hit := self.classify_words(part)):
+                continue
+            first, end = self._place(part, hit[0])
+            first, end = start + first, start + end
+            if found and found[-1][2][0] == hit[0] and first < found[-1][1]:  # the same notice again
+                if hit[2] <= found[-1][2][2]:
+                    continue
+                found.pop()
+            found.append((first, end, hit))
+        return [(lines[first], *hit) for first, _, hit in found]
+
+    def _place(self, words: list[str], family: str) -> tuple[int, int]:
+        """First word and end of the family's notice that the words share most of."""
+        held = set(grams_of(words))
+        notice = max(self.notices[family], key=lambda n: len(held & n) / len(n))
+        length = (len(notice) + 1) // 2
+        pairs = np.array([f"{a} {b}" in notice for a, b in zip(words, words[1:])], int)
+        sums = np.concatenate(([0], np.cumsum(pairs)))
+        inside = [sums[min(i + length, len(pairs))] - sums[i] for i in range(len(pairs))]
+        first = len(inside) - 1 - int(np.argmax(inside[::-1]))
+        return first, min(first + length, len(words))
+
 
 def fit_licences(documents: DataFrame, text: str = "text", key: str = "doc_id", seed: int = 5) -> LicenceModel:
     """Learn from altered notices and about ORDINARY paragraphs of the documents.
@@ -144,17 +204,13 @@ def fit_licences(documents: DataFrame, text: str = "text", key: str = "doc_id",
 def licences_of(model: LicenceModel):
     """Column function text -> array of struct(paragraph, licence, probability, shared), over whole texts.
 
-    Paragraphs are lines, numbered from 0; null and empty texts give an empty array.
+    A paragraph is named by the line it begins in, from 0; null and empty texts give an empty array.
     """
 
     @F.pandas_udf("array<struct<paragraph:int,licence:string,probability:double,shared:double>>")
     def scan(texts: pd.Series) -> pd.Series:
         def one(text: str | None) -> list[dict]:
-            found = []
-            for at, paragraph in enumerate((text or "").split("\n")):
-                if hit := model.classify(paragraph):
-                    found.append(dict(zip(("paragraph", "licence", "probability", "shared"), (at, *hit))))
-            return found
+            return [dict(zip(("paragraph", "licence", "probability", "shared"), hit)) for hit in model.notices_in(text or "")]
 
         return pd.Series([one(t) for t in texts])
 
