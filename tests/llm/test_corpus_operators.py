@@ -202,6 +202,19 @@ def test_nearest_vectors_against_all_cosines(spark, sf_mid):
     assert hits / total >= 0.9
 
 
+def test_nearest_vectors_over_many_lists(spark, monkeypatch):
+    # as many lists as a table of some 200,000 rows has
+    monkeypatch.setattr(vectors, "LIST_ROWS", 16)
+    x = np.random.default_rng(4).normal(size=(16_000, 64))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = vectors.nearest(spark, table, table.where("vec_id < 300")).toPandas()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    scores = x[:300] @ x.T
+    np.fill_diagonal(scores, -2)
+    best = np.argsort(-scores, axis=1)[:, :5]
+    assert np.mean([v in best[q] for q, v in zip(found.query_id, found.vec_id)]) * len(found) / best.size >= 0.9
+
+
 def test_token_counts_equal_the_unigram_tokenizer(sf_small, spark):
     from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 

@@ -4,7 +4,9 @@ A bounded sample of the vectors is halved again and again at the median until
 the parts are small; their means are the centroids of the posting lists, which
 so stay balanced.  A graph over the centroids finds the lists near a vector.  A
 vector between lists is kept in several of them, and a query reads all lists
-whose centroid is hardly farther than the nearest one.
+whose centroid is not much farther than the nearest one.  How much is measured
+on every table: some queries are compared with all rows, and the lists that hold
+their neighbours tell how far the others have to read.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ SAMPLE_ROWS = 20_000  # vectors on which the centroids are fitted
 LIST_ROWS = 200  # vectors of the table per posting list, as long as the sample gives every list SAMPLE_PER_LIST
 SAMPLE_PER_LIST = 8
 NEIGHBOURS = 24  # edges of a centroid in the graph
-BEAM = 128  # centroids that the search for a query keeps, and so the most lists it reads
 COPIES, COPY_RATIO = 4, 1.04  # lists a vector is kept in: those at most so much farther than the nearest
-LIST_RATIO = 1.09  # the same for the lists a query reads
+LIST_RATIO = 1.09  # the same for the lists a query reads, at least
+RECALL = 0.95  # share of true neighbours in the lists that queries read
+CHECKED = 256  # queries compared with all rows to measure it
+NO_DISTANCE = 1e-6  # shorter distances are rounding errors
+PLACED_ROWS = 1 << 16  # rows handed on at once
 BLOCK_ROWS = 4096  # rows of a list compared in one task; longer lists are split
 QUERY_ROWS = 1024  # the same for its queries
 
@@ -65,12 +70,22 @@ class CentroidGraph:
         step = max(1, len(centroids) // 16)
         return CentroidGraph(centroids, near[:, : NEIGHBOURS + 1], np.arange(0, len(centroids), step))
 
-    def search(self, vectors: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Distance of every vector to every centroid."""
+        squares = (self.centroids**2).sum(axis=1) - 2 * vectors @ self.centroids.T + (vectors**2).sum(axis=1)[:, None]
+        return np.sqrt(np.maximum(squares, 0))
+
+    def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Nearest centroids found for every vector and their distances, nearest first.
 
         All vectors move together: each step opens the nearest centroid that is
-        still closed, until none is left among the best ``beam``.
+        still closed, until none is left among the best ``beam``.  A beam whose
+        edges would reach all centroids anyway is compared with all at once.
         """
+        if beam * NEIGHBOURS >= len(self.centroids):
+            distance = self.distances(vectors)
+            order = np.argsort(distance, axis=1, kind="stable")[:, :beam]
+            return order, np.take_along_axis(distance, order, axis=1)
         n, count = len(vectors), len(self.centroids)
         beam = min(beam, count)
         norms = (self.centroids**2).sum(axis=1)
@@ -93,6 +108,12 @@ class CentroidGraph:
         found = np.take_along_axis(distance, order, axis=1) + lengths[:, None]
         return order, np.sqrt(np.maximum(found, 0))
 
+    def lists_of(self, vectors: np.ndarray, ratio: float, most: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Row and list of every vector for the lists at most ``ratio`` times as far as the nearest, ``most`` or all of them."""
+        order, distance = self.search(vectors, 4 * most if most else len(self.centroids))
+        row, column = np.nonzero(distance[:, :most] <= ratio * np.maximum(distance[:, :1], NO_DISTANCE))
+        return row, order[row, column]
+
 
 def comparable(vector: str):
     """True for vectors that have a direction: no null, no infinite or missing component, not zero."""
@@ -112,20 +133,61 @@ def fit_graph(rows: DataFrame) -> CentroidGraph:
     return CentroidGraph.over(unit(np.stack(sample["vector"]).astype(float)), 1 << (lists.bit_length() - 1))
 
 
-def placed(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
+def placed(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int | None = None) -> DataFrame:
     """Rows (id, vector) once for every list whose centroid is at most ``ratio`` times as far as the nearest."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.iloc[at : at + 1024]
-                order, distance = graph.search(unit(np.stack(part["vector"]).astype(float)), 4 * most if most < BEAM else BEAM)
-                row, column = np.nonzero(distance[:, :most] <= ratio * distance[:, :1])
-                yield part.iloc[row].assign(list=order[row, column])
+                row, lists = graph.lists_of(unit(np.stack(part["vector"]).astype(float)), ratio, most)
+                for start in range(0, len(row), PLACED_ROWS):
+                    cut = slice(start, start + PLACED_ROWS)
+                    yield part.iloc[row[cut]].assign(list=lists[cut])
 
     return rows.mapInPandas(place, "id long, vector array<double>, list int")
 
 
+def measured_ratio(rows: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """How much farther than the nearest list queries must read to meet RECALL of their ``k`` nearest rows.
+
+    CHECKED different queries are compared with every row.
+    """
+    some = queries.orderBy(F.xxhash64(F.lit("recall"), "id"), "id").limit(CHECKED).toPandas()
+    if some.empty:
+        return LIST_RATIO
+    asked, first = np.unique(unit(np.stack(some["vector"]).astype(float)), axis=0, return_index=True)
+    own = some["id"].to_numpy()[first]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores = np.full((len(asked), k), -np.inf)
+        vectors = np.zeros((len(asked), k, asked.shape[1]))
+        for batch in batches:
+            x = unit(np.stack(batch["vector"]).astype(float))
+            new = asked @ x.T
+            new[own[:, None] == batch["id"].to_numpy()] = -np.inf
+            top = np.argsort(-new, axis=1, kind="stable")[:, :k]
+            scores = np.concatenate((scores, np.take_along_axis(new, top, axis=1)), axis=1)
+            vectors = np.concatenate((vectors, x[top]), axis=1)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            scores, vectors = np.take_along_axis(scores, best, axis=1), np.take_along_axis(vectors, best[:, :, None], axis=1)
+        query, place = np.nonzero(np.isfinite(scores))
+        if len(query):
+            yield pd.DataFrame({"query": query, "score": scores[query, place], "vector": list(vectors[query, place])})
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = rows.mapInPandas(compare, "query int, score double, vector array<double>")
+    found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "vector").toPandas()
+    if found.empty:
+        return LIST_RATIO
+    distance = graph.distances(asked)
+    further = distance / np.maximum(distance.min(axis=1, keepdims=True), NO_DISTANCE)
+    row, lists = graph.lists_of(np.stack(found["vector"]), COPY_RATIO, COPIES)
+    needed = np.full(len(found), np.inf)
+    np.minimum.at(needed, row, further[found["query"].to_numpy()[row], lists])
+    return max(LIST_RATIO, float(np.quantile(needed, RECALL, method="higher")) * (1 + 1e-9))
+
+
 def _nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest rows of every query, equal scores by id."""
     out = []
@@ -164,7 +226,8 @@ def nearest(
 
     graph = fit_graph(given(table))
     lists = stored(spark, placed(given(table), graph, COPY_RATIO, COPIES), "lists")
-    asked = stored(spark, placed(given(queries), graph, LIST_RATIO, BEAM), "asked")
+    ratio = measured_ratio(given(table), given(queries), graph, k)
+    asked = stored(spark, placed(given(queries), graph, ratio), "asked")
     # long lists and their queries are split into blocks; there is one row for each list here
     sizes = lists.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("row_blocks"))
     sizes = sizes.join(asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).alias("query_blocks")), "list")
