@@ -177,6 +177,15 @@ def test_toxicity_reads_misspellings_and_quotation():
     assert weights == [1.0, toxicity.QUOTED_WEIGHT]
 
 
+def test_short_toxic_terms_are_found_misspelled():
+    # made-up texts; "boast" is one letter from "beast", which so must be spelled exactly
+    toxic = [f"you idiot and moron, total scum, a beast number {i}" for i in range(60)]
+    clean = [f"you and a total number {i} to boast" for i in range(60)]
+    automaton = toxicity.LexiconAutomaton(toxicity.learn_terms(toxic + clean, [1] * 60 + [0] * 60))
+    assert all(automaton.match(w) >= 0 for w in ["idiot", "idiott", "morron", "scumm", "beast"])
+    assert all(automaton.match(w) < 0 for w in ["boast", "breast", "beasts", "number"])
+
+
 def test_labelled_models_on_held_out_documents(spark, sf_mid):
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
     for job, label, least in ((queries.document_toxicity, "toxic", 0.93), (queries.document_quality, "quality", 0.9)):

@@ -23,8 +23,8 @@ WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
 # Labelled texts of each class that the model is fitted on.
 SAMPLE_PER_CLASS = 2000
 STEM_LETTERS = 4
-# Shorter terms must be spelled exactly: one edit of a short word is often another word.
-FUZZY_LETTERS = 6
+# Shorter terms must be spelled exactly: one edit of so short a word is mostly another word.
+FUZZY_LETTERS = 4
 # Words to either side of a hit that are searched for quotation.
 CONTEXT_LETTERS = 60
 QUOTE_OPEN = re.compile(r'["“„«][^"“”„«»\n]*$')
