@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillroll.llm import (
     licences,
     near_duplicates,
     packing,
+    quality,
     queries,
     token_counts,
     toxicity,
@@ -193,6 +195,21 @@ def test_labelled_models_on_held_out_documents(spark, sf_mid):
         assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least
 
 
+def test_quality_is_learned_from_long_texts():
+    rng = np.random.default_rng(2)
+    words = [f"{a}{b}" for a in ("wa", "to", "ri", "ne") for b in ("ter", "wn", "ver", "st")]
+
+    def text(good):  # made up: running words, in bad texts signs between them
+        parts = [" ".join(rng.choice(words, 50)) for _ in range(80)]
+        return " ".join(parts if good else [p + "".join(rng.choice(list("#@%&$!"), 100)) for p in parts])
+
+    labels = [i % 2 for i in range(60)]
+    texts = [text(good) for good in labels]
+    assert min(map(len, texts)) > 2 * 8192
+    net = quality.fit_quality(pd.DataFrame({"text": texts[:40], "label": labels[:40]}), steps=150)
+    assert [net.score(t) > 0.5 for t in texts[40:]] == [bool(good) for good in labels[40:]]
+
+
 def test_nearest_vectors_against_all_cosines(spark, sf_mid):
     table = spark.read.parquet(f"{sf_mid}/embeddings.parquet").select("vec_id", "embedding")
     nan = [float("nan")] + [0.0] * 63

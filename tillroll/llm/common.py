@@ -32,12 +32,25 @@ def bounded_sample(rows: DataFrame, group: str, key: str, rows_per_group: int) -
     return rows.where(keep)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> pd.DataFrame:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int, most_bytes: int | None = None
+) -> pd.DataFrame:
     """About ``rows_per_class`` texts of every class on the driver, columns ``text`` and ``label``.
 
     The labels are sampled first, so that the join broadcasts a bounded table.
+    With ``most_bytes``, classes share that many bytes and take fewer texts if
+    those are long, but at least one; the choice doesn't depend on a text's length.
     """
     chosen = bounded_sample(labels.select("doc_id", F.col(label).alias("label")), "label", "doc_id", rows_per_class)
+    if most_bytes is not None:
+        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")
+        found = documents.select("doc_id", size).join(F.broadcast(chosen), "doc_id")
+        sizes = found.orderBy(F.xxhash64(F.lit("bytes"), "doc_id"), "doc_id").toPandas()
+        if sizes["size"].sum() > most_bytes:
+            before = sizes.groupby("label")["size"].cumsum() - sizes["size"]
+            fits = before + sizes["size"] <= most_bytes / sizes["label"].nunique()
+            ended = (~fits).groupby(sizes["label"]).cummax()
+            chosen = chosen.where(F.col("doc_id").isin(sizes["doc_id"][~ended | (before == 0)].tolist()))
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "label").toPandas()
 
 

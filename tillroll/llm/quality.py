@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 # Labelled texts of each class that the network is trained on.
 SAMPLE_PER_CLASS = 1500
+SAMPLE_BYTES = 16 << 20  # fewer texts are sampled where they hold more
 WIDTH = 6  # bytes under a filter
 FILTERS = 24
 HIDDEN = 16
 HALF = 128  # chunks are two halves long and start at every half
 SLICE_HALVES = 64  # halves in work at once: bounds memory for long texts
+SCANS = 20  # times that training reads the whole of a long text
 
 
 def _padded(data: bytes) -> np.ndarray:
@@ -78,18 +80,15 @@ class QualityNet:
         return float(1 / (1 + np.exp(np.clip(junk, -50, 50))))
 
 
-def fit_quality(
-    sample: pd.DataFrame, steps: int = 1000, batch: int = 32, longest: int = 8192, seed: int = 7
-) -> QualityNet:
+def fit_quality(sample: pd.DataFrame, steps: int = 1000, batch: int = 32, seed: int = 7) -> QualityNet:
     """Train on a labelled sample (columns ``text`` and ``label``, 1: good), classes weighted alike.
 
-    Texts over ``longest`` bytes are left out of the training, not cut.
+    Only the worst chunk of a text is learned from.  It is searched for in the
+    whole text, in long ones SCANS times and in between around the last place.
     """
     net = QualityNet.fresh(seed)
-    texts = [t.encode("utf-8", "surrogatepass") for t in sample["text"].fillna("")]
-    kept = [i for i, t in enumerate(texts) if len(t) <= longest]
-    data = [_padded(texts[i]) for i in kept]
-    bad = 1.0 - sample["label"].to_numpy(float)[kept]
+    data = [_padded(t.encode("utf-8", "surrogatepass")) for t in sample["text"].fillna("")]
+    bad = 1.0 - sample["label"].to_numpy(float)
     if not len(bad) or bad.min() == bad.max():
         net.out[:] = 0
         net.out_bias[:] = 0 if not len(bad) else 4 * (2 * bad[0] - 1)
@@ -100,12 +99,25 @@ def fit_quality(
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
 
     step = 0
+    scanned: dict[int, tuple[int, np.ndarray]] = {}  # of long texts: step of the last scan and the slice around the worst chunk
+
+    def worst_slice(i: int) -> np.ndarray:
+        length = SLICE_HALVES * HALF + WIDTH - 1
+        if len(data[i]) <= length:
+            return data[i]
+        if i not in scanned or step - scanned[i][0] >= steps // SCANS:
+            peaks = net.halves(data[i])
+            first = min(max(0, int(net.junk(peaks).argmax()) - SLICE_HALVES // 2), len(peaks) - SLICE_HALVES) * HALF
+            scanned[i] = step, data[i][first : first + length]
+        return scanned[i][1]
+
     while step < steps:
         order = draw.permutation(len(data))
         for at in range(0, len(order), batch):
             slopes = [np.zeros_like(p) for p in params]
             for i in order[at : at + batch]:
-                peaks, where = net.halves(data[i], places=True)
+                part = worst_slice(i)
+                peaks, where = net.halves(part, places=True)
                 top = int(net.junk(peaks).argmax())
                 pair = peaks[top : top + 2]
                 half = pair.argmax(axis=0)
@@ -116,7 +128,7 @@ def fit_quality(
                 dh = (net.hidden @ du) * (h > 0)
                 spots = (top + half) * HALF + where[top + half, np.arange(FILTERS)]
                 for j in range(WIDTH):
-                    slopes[0][j, data[i][spots + j], np.arange(FILTERS)] += dh
+                    slopes[0][j, part[spots + j], np.arange(FILTERS)] += dh
                 slopes[1] += dh
                 slopes[2] += np.outer(h, du)
                 slopes[3] += du

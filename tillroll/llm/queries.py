@@ -105,7 +105,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = read_table(spark, source_dir, "documents")
     held_out = fold_of(F.col("doc_id"), 5) == 0
     labels = read_table(spark, source_dir, "labels").where(~held_out)
-    net = quality.fit_quality(labelled_sample(documents, labels, "quality", quality.SAMPLE_PER_CLASS))
+    net = quality.fit_quality(labelled_sample(documents, labels, "quality", quality.SAMPLE_PER_CLASS, quality.SAMPLE_BYTES))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_of(net)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
