@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontamination,
+    fertility,
     interleave,
     language,
     licences,
@@ -126,3 +127,9 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence notices in every document, by paragraph."""
     documents = read_table(spark, source_dir, "documents")
     return documents.select("doc_id", licences.licences_of(licences.fit_licences(documents))("text").alias("notices"))
+
+
+def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word counts of every document and whether it passes the quality rules."""
+    documents = read_table(spark, source_dir, "documents")
+    return fertility.quality_rules(spark, documents, [_tokenizer("byte_bpe_multi_50k.tiktoken")])
