@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     decontamination,
     fertility,
+    hard_negatives,
     interleave,
     language,
     licences,
@@ -133,3 +134,16 @@ def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word counts of every document and whether it passes the quality rules."""
     documents = read_table(spark, source_dir, "documents")
     return fertility.quality_rules(spark, documents, [_tokenizer("byte_bpe_multi_50k.tiktoken")])
+
+
+def label_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vectors of another label that are almost as near to every hundredth one as its five nearest of its own label.
+
+    Every seventh vector carries the label after its own, as a share of wrong labels to mine against.
+    """
+    embeddings = read_table(spark, source_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    rows = embeddings.where(finite).select("vec_id", label.alias("label"), whole.alias("vector"))
+    return hard_negatives.hard_negatives(spark, rows, F.col("vec_id") % 100 == 0)
