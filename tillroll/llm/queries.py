@@ -17,6 +17,7 @@ from tillroll.llm import (
     near_duplicates,
     packing,
     quality,
+    ranked_search,
     token_counts,
     toxicity,
     vectors,
@@ -147,3 +148,8 @@ def label_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
     rows = embeddings.where(finite).select("vec_id", label.alias("label"), whole.alias("vector"))
     return hard_negatives.hard_negatives(spark, rows, F.col("vec_id") % 100 == 0)
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that share most with every benchmark item."""
+    return ranked_search.best_documents(spark, read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
