@@ -33,6 +33,13 @@ NOT_JOBS = {
     "read_store",
     "write_request_extracts",
     "write_reports",
+    "lines_with_feed",
+    "latest_version",
+    "start_summary",
+    "add_deliveries",
+    "build_line_store",
+    "stored_lines",
+    "sheet_totals",
     "register_transactions",
     "sql_query",
 }

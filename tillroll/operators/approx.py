@@ -114,7 +114,9 @@ def approx_top_products_by_units(lines: DataFrame, share: float = 0.005, counter
 def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each line with probability ``fraction`` (every country gets its proportional share).
 
-    A hash of the seed and the line decides, so the same seed and input give the same
-    rows however the files are split; lines equal in every column are kept or left together."""
+    ``lines`` is a table read from files.  A hash of the seed and the line's place in them
+    decides, so every line has a draw of its own, equal lines too, and the same seed and
+    files give the same rows however the files are split over tasks."""
     steps = 1 << 30
-    return lines.where(F.pmod(F.xxhash64(F.lit(seed), *lines.columns), F.lit(steps)) < int(fraction * steps))
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return lines.where(F.pmod(place, F.lit(steps)) < int(fraction * steps)).select(*lines.columns)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import iso_weekday, month_key, year_label
+from tillroll.functions.calendar import invoice_year, iso_weekday, month_key, year_label
 from tillroll.functions.money import (
     exact_revenue,
     money_sum,
@@ -121,6 +121,17 @@ def daily_revenue(tx: DataFrame, countries: Sequence[str] | None = DEFAULT_COUNT
     return sort_result(agg.withColumn("revenue", F.col("revenue").cast("double")), "invoice_date")
 
 
+def daily_revenue_of_totals(totals: DataFrame, countries: Sequence[str] | None = DEFAULT_COUNTRIES) -> DataFrame:
+    """:func:`daily_revenue` from totals per country, day and description."""
+    agg = filter_countries(totals, countries).groupBy("invoice_date").agg(F.sum("revenue").cast("double").alias("revenue"))
+    return sort_result(agg, "invoice_date")
+
+
+def lines_of_totals(totals: DataFrame) -> DataFrame:
+    """Totals per country, day and description as if each were a line with their units."""
+    return totals.withColumns({"invoice_year": invoice_year("invoice_date"), "quantity": F.col("units")})
+
+
 def product_year_quantity(tx: DataFrame, countries: Sequence[str] | None = DEFAULT_COUNTRIES) -> DataFrame:
     """Net units per (description, invoice_year) over the selected countries pooled."""
     return (
@@ -159,6 +170,11 @@ def country_totals(lines: DataFrame, coords: DataFrame) -> DataFrame:
     per_country = lines.groupBy("country").agg(
         F.sum("quantity").alias("volume"), F.sum(exact_revenue()).alias("revenue_exact")
     )
+    return located_totals(per_country, coords)
+
+
+def located_totals(per_country: DataFrame, coords: DataFrame) -> DataFrame:
+    """Countries' totals (volume, revenue_exact) summed per position of the country."""
     located = join_coordinates(per_country, coords)
     return located.groupBy("country", "lat", "lon").agg(
         F.sum("volume").cast("bigint").alias("volume"), F.sum("revenue_exact").alias("revenue_exact")
@@ -167,7 +183,21 @@ def country_totals(lines: DataFrame, coords: DataFrame) -> DataFrame:
 
 def sales_by_country(tx: DataFrame, coords: DataFrame, countries: Sequence[str] | None = DEFAULT_COUNTRIES) -> DataFrame:
     """One located, labelled row per selected country for the map."""
-    totals = country_totals(filter_countries(tx, countries), filter_countries(coords, countries))
+    return labelled_totals(country_totals(filter_countries(tx, countries), filter_countries(coords, countries)))
+
+
+def sales_by_country_of_totals(
+    totals: DataFrame, coords: DataFrame, countries: Sequence[str] | None = DEFAULT_COUNTRIES
+) -> DataFrame:
+    """:func:`sales_by_country` from totals per country, day and description."""
+    per_country = filter_countries(totals, countries).groupBy("country").agg(
+        F.sum("units").alias("volume"), F.sum("revenue").alias("revenue_exact")
+    )
+    return labelled_totals(located_totals(per_country, filter_countries(coords, countries)))
+
+
+def labelled_totals(totals: DataFrame) -> DataFrame:
+    """Located totals with the text of their map marker."""
     return totals.select(
         "country",
         "lat",

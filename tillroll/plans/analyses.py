@@ -3,6 +3,8 @@
 Each job takes a Spark session and a table folder holding ``lines_sheet1`` and
 ``lines_sheet2`` (and, where needed, ``country_coords``), builds the prepared
 lines lazily and applies one operator from :mod:`tillroll.operators.sales`.
+The trend, product and map views read the stored dashboard summary instead of
+the lines where there is one.
 Next to each job is the same question in plain SQL over the raw tables, used
 by the tests as an independent statement of the expected result.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import sales
 from tillroll.operators.selection import DEFAULT_COUNTRIES
 from tillroll.plans.common import EXACT_REVENUE_SQL, REVENUE_SUM_SQL, STACKED_LINES_SQL, prepared_lines
+from tillroll.plans.summary import sheet_totals
 from tillroll.sources.tables import read_coords
 
 L = STACKED_LINES_SQL
@@ -130,6 +133,9 @@ def daily_revenue_trend(
     spark: SparkSession, source_dir: str, countries: Sequence[str] | None = DEFAULT_COUNTRIES
 ) -> DataFrame:
     """Net revenue per day for the selected countries pooled."""
+    totals = sheet_totals(spark, source_dir)
+    if totals is not None:
+        return sales.daily_revenue_of_totals(totals, countries)
     return sales.daily_revenue(prepared_lines(spark, source_dir), countries)
 
 
@@ -138,11 +144,17 @@ SELECT CAST(invoice_ts AS DATE) AS invoice_date, {REV} AS revenue FROM {L}
 WHERE country IN ('Portugal') GROUP BY 1 ORDER BY 1"""
 
 
+def _units_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, or totals that stand for several lines each, from which units per product and year follow."""
+    totals = sheet_totals(spark, source_dir)
+    return prepared_lines(spark, source_dir) if totals is None else sales.lines_of_totals(totals)
+
+
 def product_year_quantity(
     spark: SparkSession, source_dir: str, countries: Sequence[str] | None = DEFAULT_COUNTRIES
 ) -> DataFrame:
     """Net units per description and year over the selected countries pooled."""
-    return sales.product_year_quantity(prepared_lines(spark, source_dir), countries)
+    return sales.product_year_quantity(_units_by_product(spark, source_dir), countries)
 
 
 PRODUCT_YEAR_QUANTITY_SQL = f"""
@@ -158,7 +170,7 @@ def top_selling_products(
     years: Sequence[int] = (2009, 2010, 2011),
 ) -> DataFrame:
     """Products whose units in a year reach the threshold, one column per year."""
-    return sales.top_selling_products(prepared_lines(spark, source_dir), countries, threshold, years)
+    return sales.top_selling_products(_units_by_product(spark, source_dir), countries, threshold, years)
 
 
 TOP_SELLING_PRODUCTS_SQL = f"""
@@ -176,7 +188,10 @@ def sales_by_country_map(
     spark: SparkSession, source_dir: str, countries: Sequence[str] | None = DEFAULT_COUNTRIES
 ) -> DataFrame:
     """One located, labelled row per selected country for the map markers."""
-    return sales.sales_by_country(prepared_lines(spark, source_dir), read_coords(spark, source_dir), countries)
+    totals, coords = sheet_totals(spark, source_dir), read_coords(spark, source_dir)
+    if totals is not None:
+        return sales.sales_by_country_of_totals(totals, coords, countries)
+    return sales.sales_by_country(prepared_lines(spark, source_dir), coords, countries)
 
 
 SALES_BY_COUNTRY_MAP_SQL = f"""

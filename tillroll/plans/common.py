@@ -5,13 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.prepare import prepare
+from tillroll.operators.prepare import filter_missing_customers, prepare
+from tillroll.plans.line_store import stored_lines
 from tillroll.sources.tables import read_sheets
 
 
 def prepared_lines(spark: SparkSession, source_dir: str, drop_missing_customers: bool = False) -> DataFrame:
-    """Both raw sheets of ``source_dir`` stacked and prepared (lazy; nothing is read yet)."""
-    return prepare(*read_sheets(spark, source_dir), drop_missing_customers=drop_missing_customers)
+    """The prepared lines of both raw sheets of ``source_dir`` (lazy; nothing is read yet).
+
+    They come from the line store if it holds them, and are stacked and prepared anew otherwise."""
+    stored = stored_lines(spark, source_dir)
+    if stored is None:
+        return prepare(*read_sheets(spark, source_dir), drop_missing_customers=drop_missing_customers)
+    return filter_missing_customers(stored) if drop_missing_customers else stored
 
 
 # Both sheets stacked, repeats kept.

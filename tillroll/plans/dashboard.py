@@ -122,6 +122,13 @@ SELECT invoice, CAST(invoice_ts AS DATE) AS invoice_date, stock_code, descriptio
 SEARCH_LINES_SQL = _search_sql(EXAMPLE_SEARCH)
 
 
+def _in_years_of(tx: DataFrame, ranges: dict) -> DataFrame:
+    """Lines of the years that a range of dates touches: stored lines are partitioned by year."""
+    first, last = ranges.get("invoice_date", (None, None))
+    years = F.col("invoice_year")
+    return tx.where((years >= first.year if first else F.lit(True)) & (years <= last.year if last else F.lit(True)))
+
+
 def filter_lines_by_columns(
     spark: SparkSession,
     source_dir: str,
@@ -129,7 +136,8 @@ def filter_lines_by_columns(
     contains: dict | None = None,
 ) -> DataFrame:
     """The browser's per-column filters, all combined; one that isn't given filters nothing."""
-    return filter_columns(project_lines(prepared_lines(spark, source_dir)), ranges or {}, contains or {})
+    lines = _in_years_of(prepared_lines(spark, source_dir), ranges or {})
+    return filter_columns(project_lines(lines), ranges or {}, contains or {})
 
 
 FILTER_LINES_BY_COLUMNS_SQL = f"""

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.prepare import add_derived_columns, type_raw_lines, with_listed_countries, without_shared_copies
-from tillroll.plans.common import prepared_lines
-from tillroll.schema import PREPARED_COLUMNS
-from tillroll.session import shared_dir
+from tillroll.operators.prepare import add_derived_columns, prepare, type_raw_lines, with_listed_countries, without_shared_copies
+from tillroll.plans.line_store import read_prepared
+from tillroll.session import lasting_dir
 from tillroll.sources.files import write_prepared
 from tillroll.sources.tables import read_coords, read_sheets
 
 
 def prepared_output_path(spark: SparkSession, source_dir: str, variant: str) -> str:
     """Stable output folder of the prepared table built from ``source_dir``: a rerun replaces it."""
-    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tillroll/prepared/{variant}-{tag}"
+    return lasting_dir(spark, f"prepared-{variant}", source_dir)
 
 
 def build_prepared(
@@ -26,12 +22,12 @@ def build_prepared(
 ) -> DataFrame:
     """Stack both sheets, derive revenue/date/year, sort by invoice time and write
     Parquet partitioned by invoice year to ``out_path`` (replacing it); return the table as written."""
-    tx = prepared_lines(spark, source_dir, drop_missing_customers=drop_missing_customers)
+    tx = prepare(*read_sheets(spark, source_dir), drop_missing_customers=drop_missing_customers)
     # Year first: the year-partitioned writer needs rows ordered by year, and (year, time)
     # is the same order as time alone, so no second sort breaks the time order in files.
     ordered = tx.orderBy(F.asc_nulls_last("invoice_year"), F.asc_nulls_last("invoice_ts"))
     write_prepared(ordered, out_path, "parquet")
-    return spark.read.parquet(out_path).select(*PREPARED_COLUMNS)
+    return read_prepared(spark, out_path)
 
 
 def prepare_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +58,7 @@ def consolidate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = add_derived_columns(type_raw_lines(with_listed_countries(raw, read_coords(spark, source_dir))))
     path = prepared_output_path(spark, source_dir, "consolidated")
     write_prepared(lines, path, "parquet")
-    return spark.read.parquet(path).select(*PREPARED_COLUMNS)
+    return read_prepared(spark, path)
 
 
 CONSOLIDATED_LINES_SQL = """

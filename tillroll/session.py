@@ -8,6 +8,7 @@ cluster).  Only when that setting is absent -- a local test session -- does
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,6 +69,16 @@ def shared_dir(spark: SparkSession) -> str:
     return made
 
 
+def lasting_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """Folder for results that outlive a session, one for each ``source``.
+
+    Spark gives every session a checkpoint folder of its own below the one that the
+    cluster names, so the named one is used here."""
+    named = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{(named or shared_dir(spark)).rstrip('/')}/tillroll/{purpose}/{tag}"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below :func:`shared_dir` for one job run."""
     base = shared_dir(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -38,3 +40,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def content_tag(spark: SparkSession, paths: list[str]) -> str:
+    """Short text that changes when a file below one of ``paths`` (files or folders) does: its name, size or time."""
+    seen = []
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
