@@ -8,6 +8,7 @@ meet in a bucket and are compared exactly.  Linked texts form classes.
 
 Equal texts are one node throughout, so copies cost nothing beyond their count,
 and a bucket compares its texts with one leader at a time instead of all with all.
+What leaders don't connect is compared by rare shingles that similar texts must share.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 12, 4  # finds 99.8 % of the pairs of similarity 0.8, more above
 LEADER_ROUNDS = 2  # times a bucket is led by one text before the rest is compared across groups
-SMALL_BUCKET = 40  # texts of a bucket that are compared across groups
 FEATURES = 1 << 18  # shingles are hashed to this many document-frequency counters
 SLICE = 4096  # shingles sampled at once
 BROADCAST_NODES = 2_000_000  # 16-byte text ids, about 100 MB as a hash table
@@ -178,17 +178,66 @@ def _compared(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights) -> Da
     )
 
 
+def rare_shingles(weights: ShingleWeights, order: ShingleWeights, similarity: float):
+    """Column function text -> its rarest shingles, which two similar texts can't lack in common.
+
+    Shingles go by rarity under ``order``.  Similar texts share at least
+    ``similarity`` of either one's weight, so not all they share can come after the
+    first 1 - ``similarity`` of it.  For the lighter of the two even a shorter
+    beginning must hold a shared one; those are ``short``.  ``left`` is the weight
+    from a shingle on: what two texts share if it is the first they have in common.
+    """
+    both = 2 * similarity / (1 + similarity)  # share of the lighter text's weight that is common, at least
+
+    @F.pandas_udf("struct<total:double,rare:array<struct<shingle:bigint,left:double,short:boolean>>>")
+    def rarest(texts: pd.Series) -> pd.DataFrame:
+        totals, rows = [], []
+        for text in texts:
+            found, counts = shingles(text)
+            weight = weights.of(found, counts).astype(float)
+            rank = np.lexsort((found, -order.of(found, np.ones_like(counts))))
+            found, weight = found[rank], weight[rank]
+            total = float(weight.sum())
+            left = total - np.cumsum(weight) + weight
+            kept = left >= similarity * total * (1 - 1e-6)
+            short = left >= both * total * (1 - 1e-6)
+            totals.append(total)
+            columns = (found[kept].astype(np.int64).tolist(), left[kept].tolist(), short[kept].tolist())
+            rows.append([dict(zip(("shingle", "left", "short"), r)) for r in zip(*columns)])
+        return pd.DataFrame({"total": totals, "rare": rows})
+
+    return rarest
+
+
+def _across_groups(spark: SparkSession, open_: DataFrame, texts: DataFrame, weights: ShingleWeights, similarity: float) -> DataFrame:
+    """Pairs of texts from different groups that may be similar; ``open_``: node and root of every text in question.
+
+    Exact whatever the size of a crowd: texts that share much, but too little, have
+    no rare shingle in common and are never paired.
+    """
+    crowd = texts.join(open_, "node")
+    order = fit_weights(crowd)
+    rare = crowd.select("node", "root", rare_shingles(weights, order, similarity)("text").alias("found"))
+    rare = stored(spark, rare.select("node", "root", "found.total", F.explode("found.rare").alias("at")).select("node", "root", "total", "at.*"), "rare")
+    mixed = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("short").alias("short"))
+    rare = rare.join(mixed.where("low <> high AND short").select("shingle"), "shingle")
+    light = rare.where("short").select("shingle", *[F.col(c).alias(f"light_{c}") for c in ("node", "root", "total", "left")])
+    heavier = (F.col("light_total") < F.col("total")) | ((F.col("light_total") == F.col("total")) & (F.col("light_node") < F.col("node")))
+    common = similarity / (1 + similarity) * (1 - 1e-6) * (F.col("light_total") + F.col("total"))
+    near = (F.col("light_root") != F.col("root")) & heavier & (F.least("light_left", "left") >= common)
+    same = light["shingle"] == rare["shingle"]
+    return rare.join(light, same & near).select(F.least("node", "light_node").alias("node"), F.greatest("node", "light_node").alias("leader"))
+
+
 def link_nodes(spark: SparkSession, members: DataFrame, texts: DataFrame, weights: ShingleWeights, similarity: float) -> DataFrame:
     """Links (node, leader) that connect all similar texts sharing a bucket; rows of ``members``: bucket, node.
 
     A bucket is led by its most central text, the one that meets the most others
     over all its buckets: in a group of near copies that is the original or close
     to it.  Comparing the others with it joins such a group at the cost of one
-    comparison each.  Where a bucket still holds texts that nothing connects,
-    the next central one leads it, and in the end the texts of buckets of up to
-    SMALL_BUCKET are compared across the groups, never within one.  Two texts
-    that resemble each other more than the middle of their crowd share samples
-    that the crowd lacks, and so meet in such a small bucket as well.
+    comparison each.  Where a bucket still holds texts that nothing connects, the
+    next central one leads it, and what is left open then is compared across the
+    groups, never within one.
     """
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     meets = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("meets"))
@@ -196,22 +245,16 @@ def link_nodes(spark: SparkSession, members: DataFrame, texts: DataFrame, weight
     links = compared = None
     for turn in range(LEADER_ROUNDS + 1):
         mixed = grouped.groupBy("bucket").agg(
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-            F.max(F.struct("meets", "node", "root")).alias("lead"),
-            F.count(F.lit(1)).alias("size"),
+            F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("meets", "node", "root")).alias("lead")
         )
-        mixed = mixed.where("low <> high")
-        if turn == LEADER_ROUNDS:
-            mixed = mixed.where(F.col("size") <= SMALL_BUCKET)
-        mixed = mixed.select("bucket", "lead")
+        mixed = mixed.where("low <> high").select("bucket", "lead")
         open_ = grouped.join(mixed, "bucket")
         if turn < LEADER_ROUNDS:
-            pairs = open_.select("node", "root", F.col("lead.node").alias("leader"), F.col("lead.root").alias("other"))
+            pairs = open_.where(F.col("root") != F.col("lead.root")).select(
+                F.least("node", "lead.node").alias("node"), F.greatest("node", "lead.node").alias("leader")
+            )
         else:
-            others = open_.select("bucket", F.col("node").alias("leader"), F.col("root").alias("other"))
-            pairs = open_.select("bucket", "node", "root").join(others, "bucket").where("root < other")
-        pairs = pairs.where("root <> other").select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader"))
+            pairs = _across_groups(spark, open_.select("node", "root").distinct(), texts, weights, similarity)
         pairs = pairs.distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["node", "leader"], "left_anti")
@@ -299,6 +342,18 @@ def duplicate_classes(
 
 
 def one_of_each(spark: SparkSession, documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents whose key names their class: one of every group of near copies, columns unchanged."""
-    kept = duplicate_classes(spark, documents, text, key).where(F.col("key").eqNullSafe(F.col("class_id"))).select("key").distinct()
-    return documents.join(kept, documents[key].eqNullSafe(kept["key"]), "left_semi")
+    """One document of every group of near copies, columns unchanged: the one whose key names the group.
+
+    Of rows repeated with the same key and text one stays.
+    """
+    classes = duplicate_classes(spark, documents, text, key)
+    kept = classes.where(F.col("key").eqNullSafe(F.col("class_id"))).groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    kept = stored(spark, kept, "kept")
+
+    def chosen(keys: DataFrame) -> DataFrame:
+        return documents.join(keys, documents[key].eqNullSafe(keys["key"]), "left_semi")
+
+    repeated = kept.where("rows > 1")
+    if repeated.isEmpty():
+        return chosen(kept)
+    return chosen(kept.where("rows = 1")).unionByName(chosen(repeated).dropDuplicates([key, text]))
