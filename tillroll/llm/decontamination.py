@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 WINDOW_WORDS = 10
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# The benchmark's distinct windows are broadcast up to this number, about 100 MB, and joined by shuffle beyond it.
+# The benchmark's distinct windows are broadcast up to this number, about 100 MB.  Beyond it, the places and hashes
+# of all windows are shuffled, and words only follow for those found.
 BROADCAST_WINDOWS = 400_000
 
 
@@ -72,6 +73,17 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
     return passages.select("length", _window_hash(word_hashes, F.lit(0), WINDOW_WORDS).alias("hash"), "passage", "items")
 
 
+def _found_places(hashed: DataFrame, passages: DataFrame) -> DataFrame:
+    """``hashed`` texts once for every window whose hash some passage has, and once for the null that ends them."""
+    places = hashed.select("key", "text_hash", F.posexplode("hashes").alias("at", "hash")).where("hash IS NOT NULL")
+    places = places.join(passages.select("hash").distinct(), "hash", "left_semi").distinct()
+    places = places.select(F.col("key").alias("_key"), F.col("text_hash").alias("_text_hash"), "at", "hash")
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("text_hash") == F.col("_text_hash"))
+    found = hashed.join(places, same).select("key", "text_hash", "words", "at", "hash")
+    ends = hashed.select("key", "text_hash", "words", (F.size("hashes") - 1).alias("at"), F.lit(None).cast("bigint").alias("hash"))
+    return found.unionByName(ends)
+
+
 def covered_words(spans: Column) -> Column:
     """Number of words inside any of the sorted spans."""
     start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).alias("reach"))
@@ -105,7 +117,10 @@ def contamination_report(
         passages = windows.where(F.col("length") == length).drop("length")
         cut = texts.select("key", F.xxhash64("text").alias("text_hash"), _words_and_hashes(F.col("text"), length).alias("cut"))
         hashed = cut.select("key", "text_hash", "cut.words", "cut.hashes")
-        occurring = hashed.select("key", "text_hash", "words", F.posexplode_outer("hashes").alias("at", "hash"))
+        if small:
+            occurring = hashed.select("key", "text_hash", "words", F.posexplode_outer("hashes").alias("at", "hash"))
+        else:
+            occurring = _found_places(hashed, passages)
         window = F.array(*[F.get("words", F.col("at") + k) for k in range(length)])
         # a range, since an equality would become a join key and be computed for every window
         same = (occurring["hash"] == passages["hash"]) & window.between(F.col("passage"), F.col("passage"))

@@ -3,7 +3,8 @@
 A logistic regression over single words and word pairs names the licence family
 of a paragraph or "unknown".  Its probability must reach a level that, in
 calibration, ordinary paragraphs don't reach, and the paragraph must share most
-of a known notice of that family.
+of a known notice of that family, with no word that belongs to a stricter or freer
+licence of its kind.  A licence that is said not to apply is none.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from tillroll.llm.common import HASH_STEPS
 
 # Usual notices of each licence family.
 NOTICES = {
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -38,11 +44,37 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC BY-NC-ND": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "CC BY-NC-SA": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC BY-ND": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC BY-SA": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
@@ -54,6 +86,11 @@ NOTICES = {
     ],
 }
 UNKNOWN = "unknown"
+# Words that tell licences of one kind apart: a notice holds the same ones as the text it confirms.
+TELLING = frozenset("affero lesser library lgpl agpl gpl sa nd nc sharealike noderivatives noderivs noncommercial isc mit".split())
+# What a licence that does not apply is called.
+DENIED = frozenset(f"not {word}" for word in "licensed released distributed available covered under published subject".split())
+LONGEST_LINE = 2000  # letters of an ordinary paragraph to learn from
 WORD = re.compile(r"[^\W_]+")
 VARIANTS = 60  # altered copies of each notice to learn from
 ORDINARY = 3000  # paragraphs of the texts themselves to learn "unknown" from
@@ -96,8 +133,10 @@ class LicenceModel:
         if self.families[best] == UNKNOWN or p[best] < self.level:
             return None
         held = set(present)
-        shared = max(len(held & n) / len(n) for n in self.notices[self.families[best]])
-        return (self.families[best], float(p[best]), shared) if shared >= SHARED else None
+        if held & DENIED:
+            return None
+        shared = max((len(held & n) / len(n), held & TELLING <= n) for n in self.notices[self.families[best]])
+        return (self.families[best], float(p[best]), shared[0]) if shared[0] >= SHARED and shared[1] else None
 
     def notices_in(self, text: str) -> list[tuple[int, str, float, float]]:
         """Line, family, probability and shared part of every notice, by line.
@@ -161,9 +200,9 @@ def fit_licences(documents: DataFrame, text: str = "text", key: str = "doc_id",
     """
     count = max(1, documents.count())
     draw = F.pmod(F.xxhash64(F.lit("licence"), F.col(key)), F.lit(HASH_STEPS))
-    some = documents.where(draw < int(HASH_STEPS * min(1.0, ORDINARY / count))).select(
-        F.get(F.filter(F.split(text, "\n"), lambda p: F.length(F.trim(p)) > 0), F.lit(0)).alias("first"),
-        F.element_at(F.filter(F.split(text, "\n"), lambda p: F.length(F.trim(p)) > 0), -1).alias("last"),
+    lines = F.filter(F.split(text, "\n"), lambda p: (F.length(F.trim(p)) > 0) & (F.length(p) <= LONGEST_LINE))
+    some = documents.where(draw < int(HASH_STEPS * min(1.0, ORDINARY / count))).select(lines.alias("lines")).select(
+        F.get("lines", F.lit(0)).alias("first"), F.get("lines", F.size("lines") - 1).alias("last")
     )
     rng = np.random.default_rng(seed)
     notices = {f: [frozenset(grams(n)) for n in texts] for f, texts in NOTICES.items()}

@@ -98,7 +98,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = read_table(spark, source_dir, "documents")
     held_out = fold_of(F.col("doc_id"), 3) == 1
     labels = read_table(spark, source_dir, "labels").where(~held_out)
-    model = toxicity.fit_toxicity(labelled_sample(documents, labels, "toxic", toxicity.SAMPLE_PER_CLASS))
+    model = toxicity.fit_toxicity(labelled_sample(documents, labels, "toxic", toxicity.SAMPLE_PER_CLASS, toxicity.SAMPLE_BYTES))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

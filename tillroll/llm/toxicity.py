@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
 # Labelled texts of each class that the model is fitted on.
 SAMPLE_PER_CLASS = 2000
+SAMPLE_BYTES = 32 << 20  # fewer texts are sampled where they hold more
 STEM_LETTERS = 4
 # Shorter terms must be spelled exactly: one edit of so short a word is mostly another word.
 FUZZY_LETTERS = 4

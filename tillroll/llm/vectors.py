@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.common import HASH_STEPS, stored
 
-SAMPLE_ROWS = 20_000  # vectors on which the centroids are fitted
+SAMPLE_ROWS = 60_000  # vectors on which the centroids are fitted
 LIST_ROWS = 200  # vectors of the table per posting list, as long as the sample gives every list SAMPLE_PER_LIST
-SAMPLE_PER_LIST = 8
+SAMPLE_PER_LIST = 4
+TILE = 1 << 21  # distances held at once
 NEIGHBOURS = 24  # edges of a centroid in the graph
 COPIES, COPY_RATIO = 4, 1.04  # lists a vector is kept in: those at most so much farther than the nearest
 LIST_RATIO = 1.09  # the same for the lists a query reads, at least
@@ -66,9 +67,13 @@ class CentroidGraph:
                 halves += [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
             parts = halves
         centroids = np.array([p.mean(axis=0) for p in parts])
-        near = np.argsort((centroids**2).sum(axis=1) - 2 * centroids @ centroids.T, axis=1, kind="stable")
+        squares, height = (centroids**2).sum(axis=1), max(1, TILE // len(centroids))
+        near = [
+            np.argsort(squares - 2 * centroids[at : at + height] @ centroids.T, axis=1, kind="stable")[:, : NEIGHBOURS + 1]
+            for at in range(0, len(centroids), height)
+        ]
         step = max(1, len(centroids) // 16)
-        return CentroidGraph(centroids, near[:, : NEIGHBOURS + 1], np.arange(0, len(centroids), step))
+        return CentroidGraph(centroids, np.concatenate(near), np.arange(0, len(centroids), step))
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         """Distance of every vector to every centroid."""
@@ -108,9 +113,9 @@ class CentroidGraph:
         found = np.take_along_axis(distance, order, axis=1) + lengths[:, None]
         return order, np.sqrt(np.maximum(found, 0))
 
-    def lists_of(self, vectors: np.ndarray, ratio: float, most: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Row and list of every vector for the lists at most ``ratio`` times as far as the nearest, ``most`` or all of them."""
-        order, distance = self.search(vectors, 4 * most if most else len(self.centroids))
+    def lists_of(self, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and list of every vector for the lists at most ``ratio`` times as far as the nearest, but ``most`` of them."""
+        order, distance = self.search(vectors, 4 * most)
         row, column = np.nonzero(distance[:, :most] <= ratio * np.maximum(distance[:, :1], NO_DISTANCE))
         return row, order[row, column]
 
@@ -133,13 +138,14 @@ def fit_graph(rows: DataFrame) -> CentroidGraph:
     return CentroidGraph.over(unit(np.stack(sample["vector"]).astype(float)), 1 << (lists.bit_length() - 1))
 
 
-def placed(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int | None = None) -> DataFrame:
-    """Rows (id, vector) once for every list whose centroid is at most ``ratio`` times as far as the nearest."""
+def placed(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
+    """Rows (id, vector) once for every list whose centroid is at most ``ratio`` times as far as the nearest, ``most`` at most."""
+    height = max(16, min(1024, TILE // len(graph.centroids)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.iloc[at : at + 1024]
+            for at in range(0, len(batch), height):
+                part = batch.iloc[at : at + height]
                 row, lists = graph.lists_of(unit(np.stack(part["vector"]).astype(float)), ratio, most)
                 for start in range(0, len(row), PLACED_ROWS):
                     cut = slice(start, start + PLACED_ROWS)
@@ -148,14 +154,15 @@ def placed(rows: DataFrame, graph: CentroidGraph, ratio: float, most: int | None
     return rows.mapInPandas(place, "id long, vector array<double>, list int")
 
 
-def measured_ratio(rows: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> float:
+def measured_reach(rows: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> tuple[float, int]:
     """How much farther than the nearest list queries must read to meet RECALL of their ``k`` nearest rows.
 
+    The second number is how many lists that are for the query with the most.
     CHECKED different queries are compared with every row.
     """
     some = queries.orderBy(F.xxhash64(F.lit("recall"), "id"), "id").limit(CHECKED).toPandas()
     if some.empty:
-        return LIST_RATIO
+        return LIST_RATIO, 1
     asked, first = np.unique(unit(np.stack(some["vector"]).astype(float)), axis=0, return_index=True)
     own = some["id"].to_numpy()[first]
 
@@ -179,13 +186,14 @@ def measured_ratio(rows: DataFrame, queries: DataFrame, graph: CentroidGraph, k:
     found = rows.mapInPandas(compare, "query int, score double, vector array<double>")
     found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "vector").toPandas()
     if found.empty:
-        return LIST_RATIO
+        return LIST_RATIO, 1
     distance = graph.distances(asked)
     further = distance / np.maximum(distance.min(axis=1, keepdims=True), NO_DISTANCE)
     row, lists = graph.lists_of(np.stack(found["vector"]), COPY_RATIO, COPIES)
     needed = np.full(len(found), np.inf)
     np.minimum.at(needed, row, further[found["query"].to_numpy()[row], lists])
-    return max(LIST_RATIO, float(np.quantile(needed, RECALL, method="higher")) * (1 + 1e-9))
+    ratio = max(LIST_RATIO, float(np.quantile(needed, RECALL, method="higher")) * (1 + 1e-9))
+    return ratio, int((further <= ratio).sum(axis=1).max())
 
 
 def _nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -226,8 +234,8 @@ def nearest(
 
     graph = fit_graph(given(table))
     lists = stored(spark, placed(given(table), graph, COPY_RATIO, COPIES), "lists")
-    ratio = measured_ratio(given(table), given(queries), graph, k)
-    asked = stored(spark, placed(given(queries), graph, ratio), "asked")
+    ratio, most = measured_reach(given(table), given(queries), graph, k)
+    asked = stored(spark, placed(given(queries), graph, ratio, most), "asked")
     # long lists and their queries are split into blocks; there is one row for each list here
     sizes = lists.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("row_blocks"))
     sizes = sizes.join(asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).alias("query_blocks")), "list")
