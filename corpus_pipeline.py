@@ -23,7 +23,7 @@ TOXIC = 0.7
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below TOXIC; a third of the labels is kept for evaluation."""
     labels = read_table(spark, sf_dir, "labels").where(fold_of(F.col("doc_id"), 3) != 1)
-    model = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", toxicity.SAMPLE_PER_CLASS))
+    model = toxicity.fit_toxicity(labelled_sample(docs, labels, "toxic", toxicity.SAMPLE_PER_CLASS, toxicity.SAMPLE_BYTES))
     return docs.where(toxicity.toxicity_of(model)("text") < TOXIC)
 
 
