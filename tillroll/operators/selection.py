@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,8 @@ from tillroll.functions.text import all_terms_in, contains_ci, search_terms, sea
 # The dashboard's default country selection.
 DEFAULT_COUNTRIES = ("Portugal",)
 
+DEEP_ROWS = 10_000  # rows before a page that a task may keep to find it
+
 # Columns shown by the line browser, in display order.
 SHOWN_COLUMNS = [
     "invoice",
@@ -140,16 +143,40 @@ def top_k(df: DataFrame, measure: str, k: int, tie_keys: Sequence[str] = ()) ->
     return df.orderBy(F.desc_nulls_last(measure), *[F.asc_nulls_last(c) for c in tie_keys]).limit(k)
 
 
+def _part_with_page(df: DataFrame, order: Sequence[str], offset: int, size: int) -> tuple[DataFrame, int]:
+    """The rows among which a deep page lies, and the rows before it there.
+
+    Counts per value of the first sort column tell which value holds the page; within
+    that value the next column does, until few rows are left before the page.  The
+    values become filters, so the scan skips what lies outside."""
+    for column in order:
+        if offset <= DEEP_ROWS:
+            break
+        counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        # one row for each value, not for each line
+        counted = counts.withColumn("end", F.sum("rows").over(Window.orderBy(F.asc_nulls_last("value"))))
+        held = counted.where((F.col("end") > offset) & (F.col("end") - F.col("rows") < offset + size)).orderBy("end").collect()
+        if not held:
+            return df.filter(F.lit(False)), 0
+        offset -= held[0]["end"] - held[0]["rows"]
+        same = [F.col(column).eqNullSafe(F.lit(r["value"])) for r in held]
+        df = df.filter(reduce(lambda a, b: a | b, same))
+        if len(held) > 1:
+            break
+    return df, offset
+
+
 def page_rows(df: DataFrame, order: Sequence[str], page: int = 1, size: int = 5) -> DataFrame:
     """Rows ``(page-1)*size+1`` to ``page*size`` under ``order`` (1-based page).
 
     Lines have no unique key, so every other column is appended to the sort to
-    make pages repeatable whatever the partitioning."""
+    make pages repeatable whatever the partitioning.  A page beyond DEEP_ROWS rows is
+    first narrowed down by counts, so that no task keeps all rows before it."""
     if page < 1:
         raise ValueError("page is 1-based")
     rest = [c for c in df.columns if c not in order]
-    ordered = df.orderBy(*[F.asc_nulls_last(c) for c in list(order) + rest])
-    return ordered.offset((page - 1) * size).limit(size)
+    df, offset = _part_with_page(df, [*order, *rest], (page - 1) * size, size)
+    return df.orderBy(*[F.asc_nulls_last(c) for c in [*order, *rest]]).offset(offset).limit(size)
 
 
 def as_date(value: str | date) -> date:

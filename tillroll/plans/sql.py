@@ -14,7 +14,7 @@ from tillroll.plans.common import prepared_lines
 # Exact revenue total of a group (decimal sum, returned as a double).
 EXACT_SUM = "CAST(SUM(CAST(price AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(10,0))) AS DOUBLE)"
 
-# The analysis script: five questions asked in turn, from the grand total to the top customers.
+# The analysis script: its questions asked in turn, from the grand total to the top customers.
 ANALYSIS_SCRIPT = [
     ("total_revenue", f"SELECT {EXACT_SUM} AS revenue FROM transactions"),
     (
@@ -32,6 +32,11 @@ ANALYSIS_SCRIPT = [
         f"SELECT invoice_date, {EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
         "GROUP BY invoice_date ORDER BY invoice_date",
     ),
+    (
+        "monthly_gross_revenue",
+        f"SELECT substring(invoice_date, 1, 7) AS month, {EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
+        "GROUP BY month ORDER BY month",
+    ),
     (
         "top_customers",
         "SELECT customer_id, COUNT(customer_id) AS line_count FROM transactions WHERE customer_id IS NOT NULL "
