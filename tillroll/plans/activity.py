@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, products, quality, returns
+from tillroll.operators import basket_rules, baskets, customers, products, quality, returns
 from tillroll.operators.prepare import union_periods
 from tillroll.plans.common import REVENUE_SUM_SQL, STACKED_LINES_SQL, prepared_lines
 from tillroll.sources.tables import read_coords, read_sheets
@@ -154,6 +154,11 @@ def build_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.product_master(prepared_lines(spark, source_dir))
 
 
+def find_basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which product tends to join which whole basket, for bundle offers."""
+    return basket_rules.basket_rules(prepared_lines(spark, source_dir))
+
+
 def trace_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every returned line with the sale it takes back, to charge returns to the original invoice and month."""
     return returns.trace_returns(prepared_lines(spark, source_dir))
