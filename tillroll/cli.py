@@ -9,11 +9,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tillroll.plans import activity, analyses, dashboard, exports, feed, insights, line_store, prepare, report, requests, sql, summary
+from tillroll.plans import activity, analyses, dashboard, exports, feed, insights, line_store, prepare, report, requests, search_index, sql, summary
 from tillroll.session import local_session
 from tillroll.streaming import views
 
-JOB_MODULES = [analyses, activity, dashboard, exports, feed, insights, line_store, prepare, report, requests, sql, summary, views]
+JOB_MODULES = [analyses, activity, dashboard, exports, feed, insights, line_store, prepare, report, requests, search_index, sql, summary, views]
 
 # Functions of the modules above that are helpers rather than jobs.
 NOT_JOBS = {
@@ -48,6 +48,13 @@ NOT_JOBS = {
     "stored_lines",
     "sheet_totals",
     "register_transactions",
+    "index_path",
+    "pieces_of",
+    "write_blocks",
+    "block_pieces",
+    "build_search_index",
+    "term_pieces",
+    "candidate_lines",
     "sql_query",
 }
 

@@ -92,7 +92,8 @@ def project_lines(tx: DataFrame, labels: bool = False) -> DataFrame:
     return out
 
 
-def _text_of(df: DataFrame, column: str) -> Column:
+def text_of(df: DataFrame, column: str) -> Column:
+    """A column as the text that searches and filters see."""
     dtype = df.schema[column].dataType
     if isinstance(dtype, T.DateType):
         return F.date_format(F.col(column), "yyyy-MM-dd")
@@ -115,7 +116,7 @@ def filter_columns(
             cond = cond & (c <= F.lit(hi))
         cond = cond & c.isNotNull()
     for column, term in (contains or {}).items():
-        cond = cond & contains_ci(_text_of(df, column), term)
+        cond = cond & contains_ci(text_of(df, column), term)
     return df.filter(cond)
 
 
@@ -125,7 +126,7 @@ def search_rows(df: DataFrame, text: str | None, columns: Sequence[str] = SEARCH
     terms = list(dict.fromkeys(search_terms(text)))
     if not terms:
         return df
-    return df.filter(all_terms_in(searchable_text([_text_of(df, c) for c in columns]), terms))
+    return df.filter(all_terms_in(searchable_text([text_of(df, c) for c in columns]), terms))
 
 
 def select_numeric(df: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tillroll.operators.selection import (
     search_rows,
 )
 from tillroll.plans.common import STACKED_LINES_SQL, prepared_lines
+from tillroll.plans.search_index import candidate_lines
 from tillroll.sources.tables import read_coords
 
 L = STACKED_LINES_SQL
@@ -92,8 +93,13 @@ LIMIT 5"""
 
 
 def search_lines(spark: SparkSession, source_dir: str, text: str | None = EXAMPLE_SEARCH) -> DataFrame:
-    """Every line in which each search term occurs in some shown column, ignoring case."""
-    return search_rows(project_lines(prepared_lines(spark, source_dir)), text)
+    """Every line in which each search term occurs in some shown column, ignoring case.
+
+    With a search index, only the blocks of lines that may hold the terms are read."""
+    lines = candidate_lines(spark, source_dir, text)
+    if lines is None:
+        lines = project_lines(prepared_lines(spark, source_dir))
+    return search_rows(lines, text)
 
 
 _TEXT_SQL = {
