@@ -3,6 +3,7 @@ result computed on its own."""
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import same_rows, spark_rows
@@ -35,12 +36,47 @@ def test_selection_report_parts(spark, sf_small):
     assert stats["revenue.median"] == alone["median"] and stats["revenue.max"] == alone["max"]
 
 
-def test_sql_script_answers(spark, sf_small):
-    answers = sql.sql_script_results(spark, sf_small).collect()
-    assert [a["step"] for a in answers][:1] == [1]
-    assert {a["question"] for a in answers} == {q for q, _ in sql.ANALYSIS_SCRIPT}
-    top = [a for a in answers if a["question"] == "top_customers"]
-    assert len(top) == 3
+# The questions of the analysis script, each asked of the lines by itself.
+QUESTIONS = [
+    ("total_revenue", f"SELECT {sql.EXACT_SUM} AS revenue FROM transactions"),
+    (
+        "revenue_by_product",
+        f"SELECT description, stock_code, {sql.EXACT_SUM} AS revenue FROM transactions "
+        "GROUP BY description, stock_code ORDER BY revenue DESC NULLS LAST",
+    ),
+    (
+        "top_countries",
+        f"SELECT country, {sql.EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
+        "GROUP BY country ORDER BY revenue DESC NULLS LAST, country NULLS LAST LIMIT 5",
+    ),
+    (
+        "daily_gross_revenue",
+        f"SELECT invoice_date, {sql.EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
+        "GROUP BY invoice_date ORDER BY invoice_date",
+    ),
+    (
+        "monthly_gross_revenue",
+        f"SELECT substring(invoice_date, 1, 7) AS month, {sql.EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
+        "GROUP BY month ORDER BY month",
+    ),
+    (
+        "top_customers",
+        "SELECT customer_id, COUNT(customer_id) AS line_count FROM transactions WHERE customer_id IS NOT NULL "
+        "GROUP BY customer_id ORDER BY line_count DESC, customer_id LIMIT 3",
+    ),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sql_script_answers_equal_those_of_single_questions(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    answers = sql.sql_script_results(spark, source).collect()
+    assert {a["step"] for a in answers} == set(range(1, 7))
+    lines = analyses.prepared_lines(spark, source)
+    for question, text in QUESTIONS:
+        alone = sql.sql_query(lines, text)
+        want = [r[0] for r in alone.select(F.to_json(F.struct(*alone.columns))).collect()]
+        assert sorted(a["answer"] for a in answers if a["question"] == question) == sorted(want), question
 
 
 def test_ad_hoc_sql_binds_parameters(spark, sf_small):

@@ -10,37 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.common import prepared_lines
+from tillroll.session import written
 
 # Exact revenue total of a group (decimal sum, returned as a double).
 EXACT_SUM = "CAST(SUM(CAST(price AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(10,0))) AS DOUBLE)"
 
-# The analysis script: its questions asked in turn, from the grand total to the top customers.
+_EXACT = "CAST(price AS DECIMAL(18,6)) * CAST(quantity AS DECIMAL(10,0))"
+
+# All that the analysis script asks about, in one pass over the lines: net and gross revenue and lines for
+# everything (``grouped_by`` 'all') and per product, country, day, month and customer.
+SCRIPT_TOTALS = f"""
+SELECT CASE WHEN GROUPING(stock_code) = 0 THEN 'product' WHEN GROUPING(country) = 0 THEN 'country'
+    WHEN GROUPING(invoice_date) = 0 THEN 'day' WHEN GROUPING(month) = 0 THEN 'month'
+    WHEN GROUPING(customer_id) = 0 THEN 'customer' ELSE 'all' END AS grouped_by,
+  description, stock_code, country, invoice_date, month, customer_id,
+  CAST(SUM({_EXACT}) AS DOUBLE) AS net, CAST(SUM({_EXACT}) FILTER (WHERE revenue >= 0) AS DOUBLE) AS gross,
+  COUNT(*) FILTER (WHERE revenue >= 0) AS gross_lines, COUNT(*) AS lines
+FROM (SELECT *, substring(invoice_date, 1, 7) AS month FROM transactions)
+GROUP BY GROUPING SETS ((), (description, stock_code), (country), (invoice_date), (month), (customer_id))"""
+
+# The analysis script: its questions asked in turn of these totals, from the grand total to the top customers.
 ANALYSIS_SCRIPT = [
-    ("total_revenue", f"SELECT {EXACT_SUM} AS revenue FROM transactions"),
+    ("total_revenue", "SELECT net AS revenue FROM {totals} WHERE grouped_by = 'all'"),
     (
         "revenue_by_product",
-        f"SELECT description, stock_code, {EXACT_SUM} AS revenue FROM transactions "
-        "GROUP BY description, stock_code ORDER BY revenue DESC NULLS LAST",
+        "SELECT description, stock_code, net AS revenue FROM {totals} WHERE grouped_by = 'product' "
+        "ORDER BY revenue DESC NULLS LAST",
     ),
     (
         "top_countries",
-        f"SELECT country, {EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
-        "GROUP BY country ORDER BY revenue DESC NULLS LAST, country NULLS LAST LIMIT 5",
+        "SELECT country, gross AS revenue FROM {totals} WHERE grouped_by = 'country' AND gross_lines > 0 "
+        "ORDER BY revenue DESC NULLS LAST, country NULLS LAST LIMIT 5",
     ),
     (
         "daily_gross_revenue",
-        f"SELECT invoice_date, {EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
-        "GROUP BY invoice_date ORDER BY invoice_date",
+        "SELECT invoice_date, gross AS revenue FROM {totals} WHERE grouped_by = 'day' AND gross_lines > 0 ORDER BY invoice_date",
     ),
     (
         "monthly_gross_revenue",
-        f"SELECT substring(invoice_date, 1, 7) AS month, {EXACT_SUM} AS revenue FROM transactions WHERE revenue >= 0 "
-        "GROUP BY month ORDER BY month",
+        "SELECT month, gross AS revenue FROM {totals} WHERE grouped_by = 'month' AND gross_lines > 0 ORDER BY month",
     ),
     (
         "top_customers",
-        "SELECT customer_id, COUNT(customer_id) AS line_count FROM transactions WHERE customer_id IS NOT NULL "
-        "GROUP BY customer_id ORDER BY line_count DESC, customer_id LIMIT 3",
+        "SELECT customer_id, lines AS line_count FROM {totals} WHERE grouped_by = 'customer' AND customer_id IS NOT NULL "
+        "ORDER BY line_count DESC, customer_id LIMIT 3",
     ),
 ]
 
@@ -70,11 +83,12 @@ def ad_hoc_sql_on_transactions(
 def sql_script_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the analysis script and return its answers in turn as one table.
 
-    Each answer row is kept as JSON text with its step number and question name."""
-    register_transactions(prepared_lines(spark, source_dir))
+    Each answer row is kept as JSON text with its step number and question name.  The lines are
+    read once for all questions."""
+    totals = written(sql_query(prepared_lines(spark, source_dir), SCRIPT_TOTALS), "script-totals")
     parts = []
     for step, (name, text) in enumerate(ANALYSIS_SCRIPT, start=1):
-        answer = spark.sql(text)
+        answer = spark.sql(text, totals=totals)
         parts.append(
             answer.select(
                 F.lit(step).alias("step"),
