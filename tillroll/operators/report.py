@@ -2,8 +2,8 @@
 
 The report works on daily totals (one row per day of the selection), which
 is bounded by the length of the calendar, so exact percentiles are safe
-here; :mod:`tillroll.operators.approx` offers the sketch-based variant for
-line-level input.
+here.  For the lines themselves, :mod:`tillroll.operators.order_statistics`
+gives the same summary and :mod:`tillroll.operators.approx` a sketch of it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def daily_report_table(lines: DataFrame) -> DataFrame:
     return lines.groupBy("invoice_date").agg(F.sum(exact_revenue()).alias("revenue"))
 
 
-def _numeric_view(df: DataFrame, column: str):
+def numeric_view(df: DataFrame, column: str):
     """(value as double for order statistics, exact value for the mean)."""
     dtype = df.schema[column].dataType
     if isinstance(dtype, T.DateType):
@@ -48,7 +48,7 @@ def summary_stats(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         ]
     aggs = []
     for c in columns:
-        as_double, exact = _numeric_view(df, c)
+        as_double, exact = numeric_view(df, c)
         aggs += [
             F.min(as_double).alias(f"{c}__min"),
             F.percentile(as_double, [0.25, 0.5, 0.75]).alias(f"{c}__q"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.labels import currency_label
-from tillroll.operators import report
+from tillroll.operators import order_statistics, report
 from tillroll.operators.selection import DEFAULT_COUNTRIES, filter_countries
 from tillroll.plans.common import EXACT_REVENUE_SQL, STACKED_LINES_SQL, prepared_lines
 
@@ -49,6 +49,25 @@ SELECT 'revenue', MIN(r), quantile_cont(r, 0.25), quantile_cont(r, 0.5), CAST(SU
   quantile_cont(r, 0.75), MAX(r), COUNT(*) FILTER (WHERE r IS NULL) FROM v"""
 
 
+def line_summary_stats(spark: SparkSession, source_dir: str, countries: Sequence[str] | None = None) -> DataFrame:
+    """Six-number summary of date, quantity, price and revenue over the lines themselves, by default all of them."""
+    lines = prepared_lines(spark, source_dir)
+    if countries is not None:
+        lines = filter_countries(lines, countries)
+    return order_statistics.summarise_columns(lines, ["invoice_date", "quantity", "price", "revenue"])
+
+
+LINE_SUMMARY_STATS_SQL = f"""
+WITH v AS (
+  UNPIVOT (SELECT CAST(date_diff('day', DATE '1970-01-01', CAST(invoice_ts AS DATE)) AS DOUBLE) AS invoice_date,
+             CAST(quantity AS DOUBLE) AS quantity, price, quantity * price AS revenue FROM {L})
+  ON COLUMNS(*) INTO NAME column_name VALUE value)
+SELECT column_name, MIN(value) AS min, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+  fsum(value) / COUNT(value) AS mean, quantile_cont(value, 0.75) AS q3, MAX(value) AS max,
+  (SELECT COUNT(*) FROM {L}) - COUNT(value) AS nulls
+FROM v GROUP BY column_name"""
+
+
 def report_histogram(
     spark: SparkSession, source_dir: str, countries: Sequence[str] | None = DEFAULT_COUNTRIES, width: float = 1.0
 ) -> DataFrame:
