@@ -5,8 +5,14 @@ stages)."""
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillroll.operators import requests as request_jobs
+from tillroll.operators.cube import sales_cube
+from tillroll.operators.feed import accepted_events
 from tillroll.plans import activity, analyses, dashboard, insights, report, requests
+from tillroll.plans.common import prepared_lines
+from tillroll.sources.tables import read_feed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -85,3 +91,9 @@ def test_top_codes_per_country_limit_before_the_shuffle(spark, sf_small):
 def test_best_sellers_read_each_sheet_once(spark, sf_small):
     plan = insights.approx_top_products_by_units(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 1
+
+
+def test_cube_totals_come_from_sums(spark, sf_small):
+    """No line is repeated for each total: only the sums per month, country and product are."""
+    plan = plan_text(sales_cube(prepared_lines(spark, sf_small)))
+    assert "count(distinct" not in plan and "Expand" in plan
