@@ -97,3 +97,10 @@ def test_cube_totals_come_from_sums(spark, sf_small):
     """No line is repeated for each total: only the sums per month, country and product are."""
     plan = plan_text(sales_cube(prepared_lines(spark, sf_small)))
     assert "count(distinct" not in plan and "Expand" in plan
+
+
+def test_series_of_many_selections_are_summed_by_many_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(request_jobs, "SELECTIONS_A_TASK", 10)
+    names = spark.range(95).select(F.array(F.lit("Japan"), F.col("id").cast("string")).alias("selection"))
+    days = request_jobs.selection_days(names, prepared_lines(spark, sf_small))
+    assert "REPARTITION_BY_NUM" in plan_text(days) and "hashpartitioning(selection" in plan_text(days)
