@@ -104,3 +104,7 @@ def test_series_of_many_selections_are_summed_by_many_tasks(spark, sf_small, mon
     names = spark.range(95).select(F.array(F.lit("Japan"), F.col("id").cast("string")).alias("selection"))
     days = request_jobs.selection_days(names, prepared_lines(spark, sf_small))
     assert "REPARTITION_BY_NUM" in plan_text(days) and "hashpartitioning(selection" in plan_text(days)
+
+
+def test_pages_sort_only_the_days_they_need(spark, sf_small):
+    assert "_until" in plan_text(requests.request_table_pages(spark, sf_small))
