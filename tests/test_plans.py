@@ -108,3 +108,7 @@ def test_series_of_many_selections_are_summed_by_many_tasks(spark, sf_small, mon
 
 def test_pages_sort_only_the_days_they_need(spark, sf_small):
     assert "_until" in plan_text(requests.request_table_pages(spark, sf_small))
+
+
+def test_merging_the_feed_sorts_shares_of_bounded_size(spark, sf_small):
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(accepted_events(read_feed(spark, sf_small)))
