@@ -93,6 +93,12 @@ def test_best_sellers_read_each_sheet_once(spark, sf_small):
     assert plan.count("MapInArrow") == 1
 
 
+def test_pairs_are_counted_by_number(spark, sf_small):
+    """Joining baskets with themselves made every pair twice, as text."""
+    plan = plan_text(activity.product_pair_counts(spark, sf_small))
+    assert "code_a#" in plan and "SortMergeJoin [invoice" not in plan and "explode(slice(codes" in plan
+
+
 def test_cube_totals_come_from_sums(spark, sf_small):
     """No line is repeated for each total: only the sums per month, country and product are."""
     plan = plan_text(sales_cube(prepared_lines(spark, sf_small)))
