@@ -1,11 +1,13 @@
 """Basket rules against a plain depth-first search over sets of invoices."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
 from tests.helpers import same_rows, spark_rows
-from tillroll.operators.basket_rules import basket_rules
+from tillroll.operators.basket_rules import basket_rules, frequent_sets
 from tillroll.plans.activity import find_basket_rules
 from tillroll.plans.common import prepared_lines
 
@@ -60,3 +62,16 @@ def test_no_sales_give_no_rules(spark):
     assert basket_rules(spark.createDataFrame([("C1", "A", 1)], LINE)).count() == 0
     alone = [(str(i), f"P{i}", 1) for i in range(60)]  # no code is frequent
     assert basket_rules(spark.createDataFrame(alone, LINE)).count() == 0
+
+
+@pytest.mark.parametrize("part_invoices", [1000, 60, 7])
+def test_sets_do_not_depend_on_the_parts_that_search_for_them(spark, part_invoices):
+    """Some of the sets are rare in most parts, and some are frequent in one part only."""
+    draw = random.Random(5)
+    baskets = {str(i): draw.sample("ABCDEFGH", draw.choice([1, 2, 3, 5])) for i in range(300)}  # made up
+    held = Counter(codes for basket in baskets.values() for n in range(1, 6) for codes in combinations(sorted(basket), n))
+    want = {codes: n for codes, n in held.items() if n >= 12}
+    assert max(map(len, want)) > 2 and len(want) < len(held)
+    lines = spark.createDataFrame([(i, code) for i, basket in baskets.items() for code in basket], "invoice string, stock_code string")
+    found = frequent_sets(lines, 300, percent=4, part_invoices=part_invoices).collect()
+    assert len(found) == len(want) and {tuple(r.codes): r.invoices for r in found} == want
