@@ -94,3 +94,18 @@ def test_repeated_rows_and_empty_tables(spark):
     kept = nd.one_of_each(spark, spark.createDataFrame(rows, schema))
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, text), (3, None), (4, "other")] and kept.columns == ["doc_id", "text", "rows", "key"]
     assert nd.one_of_each(spark, spark.createDataFrame([], schema)).count() == 0
+
+
+def test_no_round_of_roots_is_written_twice(spark, monkeypatch):
+    written, store = [], nd.stored
+
+    def recorded(spark, rows, purpose):
+        out = store(spark, rows, purpose)
+        if purpose == "roots":
+            written.append(sorted(map(tuple, out.collect())))
+        return out
+
+    monkeypatch.setattr(nd, "stored", recorded)
+    chain = spark.createDataFrame([(k, k + 1) for k in range(12)], "node long, leader long")
+    assert sorted(map(tuple, nd.connected(spark, chain).collect())) == [(k, 0) for k in range(13)]
+    assert all(a != b for a, b in zip(written, written[1:-1]))  # only the last round changes nothing

@@ -285,9 +285,8 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
     """
     both = links.unionByName(links.select(F.col("leader").alias("node"), F.col("node").alias("leader"))).distinct()
     both = stored(spark, both, "links")
-    roots = both.groupBy("node").agg(F.least("node", F.min("leader")).alias("root"))
+    roots = stored(spark, both.groupBy("node").agg(F.least("node", F.min("leader")).alias("root")), "roots")
     while True:
-        roots = stored(spark, roots, "roots")
         near = both.join(roots.select(F.col("node").alias("leader"), "root"), "leader").select("node", "root")
         lower = roots.unionByName(near).groupBy("node").agg(F.min("root").alias("via"))
         further = roots.select(F.col("node").alias("via"), F.col("root").alias("root"))
