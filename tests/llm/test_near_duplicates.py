@@ -109,3 +109,32 @@ def test_no_round_of_roots_is_written_twice(spark, monkeypatch):
     chain = spark.createDataFrame([(k, k + 1) for k in range(12)], "node long, leader long")
     assert sorted(map(tuple, nd.connected(spark, chain).collect())) == [(k, 0) for k in range(13)]
     assert all(a != b for a, b in zip(written, written[1:-1]))  # only the last round changes nothing
+
+
+def test_only_compared_texts_are_shuffled_and_only_once(spark, monkeypatch):
+    plans, store = [], nd.stored
+
+    def recorded(spark, rows, purpose):
+        if purpose == "compared":
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return store(spark, rows, purpose)
+
+    monkeypatch.setattr(nd, "stored", recorded)
+    documents = spark.createDataFrame(list(enumerate(templated_pages(20, 60, 80, 3))), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the texts were many
+    try:
+        nd.duplicate_classes(spark, documents)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == nd.LEADER_ROUNDS + 1
+    assert all(p.count("SortMergeJoin") == 1 and p.count("BroadcastHashJoin") == 2 for p in plans)
+
+
+@pytest.mark.parametrize("most", [nd.BROADCAST_NODES, 0])
+def test_repeated_rows_add_no_links(spark, monkeypatch, most):
+    monkeypatch.setattr(nd, "BROADCAST_NODES", most)  # 0: nothing is few enough to be sent to every task
+    rows = list(enumerate(templated_pages(10, 60, 80, 2)))
+    once, twice = (nd.duplicate_classes(spark, spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, rows * 2))
+    assert sorted(map(tuple, twice.distinct().collect())) == sorted(map(tuple, once.collect()))
+    assert twice.count() == 2 * len(rows) and once.where("n_links > 0").count() > 10

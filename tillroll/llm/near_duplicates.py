@@ -169,13 +169,20 @@ def similarity_under(weights: ShingleWeights):
     return similarities
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights) -> DataFrame:
-    """Pairs (node, leader) with the exact similarity of their texts."""
-    left = texts.select(F.col("node"), F.col("text").alias("left"))
-    right = texts.select(F.col("node").alias("leader"), F.col("text").alias("right"))
-    return pairs.join(left, "node").join(right, "leader").select(
-        "node", "leader", similarity_under(weights)("left", "right").alias("similarity")
-    )
+def _compared(spark: SparkSession, pairs: DataFrame, texts: DataFrame, weights: ShingleWeights) -> DataFrame:
+    """Pairs (node, leader) with the exact similarity of their texts.
+
+    Texts are by far the widest column.  While the pairs are few enough to send to
+    every task, texts are picked where they are read, and only those of a pair are
+    shuffled, once, to meet at their leader.
+    """
+    pairs = stored(spark, pairs, "pairs")
+    leaders = pairs.select("leader").distinct()
+    if pairs.count() <= BROADCAST_NODES // 2:  # a pair holds two ids
+        pairs, leaders = F.broadcast(pairs), F.broadcast(leaders)
+    left = texts.select("node", F.col("text").alias("left")).join(pairs, "node")
+    right = texts.select(F.col("node").alias("leader"), F.col("text").alias("right")).join(leaders, "leader")
+    return left.join(right, "leader").select("node", "leader", similarity_under(weights)("left", "right").alias("similarity"))
 
 
 def rare_shingles(weights: ShingleWeights, order: ShingleWeights, similarity: float):
@@ -258,7 +265,7 @@ def link_nodes(spark: SparkSession, members: DataFrame, texts: DataFrame, weight
         pairs = pairs.distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["node", "leader"], "left_anti")
-        new = stored(spark, _compared(pairs, texts, weights), "compared")
+        new = stored(spark, _compared(spark, pairs, texts, weights), "compared")
         close = new.where(F.col("similarity") >= similarity).select("node", "leader")
         links = close if links is None else links.unionByName(close)
         compared = new if compared is None else compared.unionByName(new)
@@ -325,7 +332,9 @@ def duplicate_classes(
     small = wanted.count() <= BROADCAST_NODES
     holders = nodes.join(wanted, "node").select("key", "node")
     texts = rows.withColumn("node", node).join(F.broadcast(holders) if small else holders, ["key", "node"])
-    texts = stored(spark, texts.dropDuplicates(["node"]).select("node", "text"), "texts")
+    texts = stored(spark, texts.select("node", "text"), "texts")
+    if not texts.groupBy("node").count().where("count > 1").isEmpty():  # rows repeated with key and text
+        texts = stored(spark, texts.dropDuplicates(["node"]), "texts")
     links = stored(spark, link_nodes(spark, members, texts, weights, similarity), "links")
     roots = connected(spark, links)
     degrees = links.select(F.explode(F.array("node", "leader")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
