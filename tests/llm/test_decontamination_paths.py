@@ -1,5 +1,7 @@
 """The report is the same whether the benchmark's windows are broadcast or shuffled."""
 
+import pytest
+
 from tillroll.llm import decontamination
 from tillroll.llm.common import labelled_sample
 
@@ -19,6 +21,24 @@ def test_shuffled_windows_give_the_same_report(spark, sf_small, monkeypatch):
     assert report() == broadcast and len(broadcast) == documents.count()
 
 
+@pytest.mark.parametrize("most", [decontamination.BROADCAST_TEXTS, 0])
+def test_clean_documents_are_picked_where_they_are_read(spark, monkeypatch, most):
+    monkeypatch.setattr(decontamination, "BROADCAST_TEXTS", most)
+    passage = " ".join(f"w{k}" for k in range(12))
+    rows = [(1, f"before {passage} after"), (1, "clean"), (2, None), (None, passage), (None, "clean"), (3, "w1 w2 w3")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the documents were many
+    try:
+        clean = decontamination.without_contaminated(documents, benchmark)
+        plan = clean._jdf.queryExecution().sparkPlan().toString()
+        assert {tuple(r) for r in clean.collect()} == {(1, "clean"), (2, None), (None, "clean"), (3, "w1 w2 w3")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("SortMergeJoin" in plan) == (most == 0)
+
+
 def test_labelled_samples_are_bounded_by_bytes(spark):
     documents = spark.createDataFrame([(k, "x" * 10_000) for k in range(100)], "doc_id long, text string")
     labels = spark.createDataFrame([(k, k % 2) for k in range(100)], "doc_id long, toxic int")

@@ -138,3 +138,20 @@ def test_repeated_rows_add_no_links(spark, monkeypatch, most):
     once, twice = (nd.duplicate_classes(spark, spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, rows * 2))
     assert sorted(map(tuple, twice.distinct().collect())) == sorted(map(tuple, once.collect()))
     assert twice.count() == 2 * len(rows) and once.where("n_links > 0").count() > 10
+
+
+@pytest.mark.parametrize("most", [nd.BROADCAST_NODES, 0])
+@pytest.mark.parametrize("copies", [1, 5])  # most documents stay, or most go
+def test_documents_are_picked_where_they_are_read(spark, monkeypatch, most, copies):
+    monkeypatch.setattr(nd, "BROADCAST_NODES", most)
+    texts = [" ".join(f"w{k}x{i}" for i in range(30)) for k in range(20)]
+    rows = [(k, text) for k, text in enumerate(texts + texts[:5] * copies)] + [(None, texts[0]), (None, None)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the documents were many
+    try:
+        kept = nd.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+        assert {r["doc_id"] for r in kept.collect()} == {None, *range(20)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("SortMergeJoin" in plan) == (most == 0)

@@ -59,3 +59,11 @@ def stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{shared_dir(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def sent_if_few(rows: DataFrame, most: int) -> DataFrame:
+    """Stored ``rows``, sent to every task of a join if there are at most ``most``: the other side isn't shuffled then.
+
+    Spark decides by itself only after it has shuffled both sides, or by a size far below this one.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows

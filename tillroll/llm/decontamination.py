@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import sent_if_few, stored
+
 WINDOW_WORDS = 10
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The benchmark's distinct windows are broadcast up to this number, about 100 MB.  Beyond it, the places and hashes
 # of all windows are shuffled, and words only follow for those found.
 BROADCAST_WINDOWS = 400_000
+BROADCAST_TEXTS = 2_000_000  # keys and hashes of contaminated texts, about 100 MB as a hash table
 
 
 def _plain(word: Column) -> Column:
@@ -161,8 +164,12 @@ def _contaminated(documents: DataFrame, benchmark: DataFrame, text: str, key: st
 def without_contaminated(
     documents: DataFrame, benchmark: DataFrame, text: str = "text", key: str = "doc_id", item: str = "item_id"
 ) -> DataFrame:
-    """The documents that hold no benchmark passage, unchanged."""
-    hits = _contaminated(documents, benchmark, text, key, item)
+    """The documents that hold no benchmark passage, unchanged.
+
+    The others are found first, so that documents are picked where they are read.
+    """
+    hits = _contaminated(documents, benchmark, text, key, item).select("_key", "_text_hash")
+    hits = sent_if_few(stored(documents.sparkSession, hits, "contaminated"), BROADCAST_TEXTS)
     same = documents[key].eqNullSafe(hits["_key"]) & (F.xxhash64(documents[text]) == hits["_text_hash"])
     return documents.join(hits, same, "left_anti")
 

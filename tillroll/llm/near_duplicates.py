@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stored
+from tillroll.llm.common import sent_if_few, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -29,7 +29,7 @@ BANDS, BAND_ROWS = 12, 4  # finds 99.8 % of the pairs of similarity 0.8, more ab
 LEADER_ROUNDS = 2  # times a bucket is led by one text before the rest is compared across groups
 FEATURES = 1 << 18  # shingles are hashed to this many document-frequency counters
 SLICE = 4096  # shingles sampled at once
-BROADCAST_NODES = 2_000_000  # 16-byte text ids, about 100 MB as a hash table
+BROADCAST_NODES = 2_000_000  # ids of texts, buckets or shingles, about 100 MB as a hash table
 
 # Odd multipliers that spread bits over a 64-bit word.
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -222,12 +222,13 @@ def _across_groups(spark: SparkSession, open_: DataFrame, texts: DataFrame, weig
     Exact whatever the size of a crowd: texts that share much, but too little, have
     no rare shingle in common and are never paired.
     """
-    crowd = texts.join(open_, "node")
+    crowd = texts.join(sent_if_few(stored(spark, open_, "open"), BROADCAST_NODES), "node")
     order = fit_weights(crowd)
     rare = crowd.select("node", "root", rare_shingles(weights, order, similarity)("text").alias("found"))
     rare = stored(spark, rare.select("node", "root", "found.total", F.explode("found.rare").alias("at")).select("node", "root", "total", "at.*"), "rare")
     mixed = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("short").alias("short"))
-    rare = rare.join(mixed.where("low <> high AND short").select("shingle"), "shingle")
+    mixed = stored(spark, mixed.where("low <> high AND short").select("shingle"), "shingles")
+    rare = rare.join(sent_if_few(mixed, BROADCAST_NODES), "shingle")
     light = rare.where("short").select("shingle", *[F.col(c).alias(f"light_{c}") for c in ("node", "root", "total", "left")])
     heavier = (F.col("light_total") < F.col("total")) | ((F.col("light_total") == F.col("total")) & (F.col("light_node") < F.col("node")))
     common = similarity / (1 + similarity) * (1 - 1e-6) * (F.col("light_total") + F.col("total"))
@@ -327,11 +328,9 @@ def duplicate_classes(
     )
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = stored(spark, members.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
-    members = stored(spark, members.join(shared, "bucket"), "members")
-    wanted = members.select("node").distinct()
-    small = wanted.count() <= BROADCAST_NODES
-    holders = nodes.join(wanted, "node").select("key", "node")
-    texts = rows.withColumn("node", node).join(F.broadcast(holders) if small else holders, ["key", "node"])
+    members = stored(spark, members.join(sent_if_few(shared, BROADCAST_NODES), "bucket"), "members")
+    holders = stored(spark, nodes.join(members.select("node").distinct(), "node").select("key", "node"), "holders")
+    texts = rows.withColumn("node", node).join(sent_if_few(holders, BROADCAST_NODES), ["key", "node"])
     texts = stored(spark, texts.select("node", "text"), "texts")
     if not texts.groupBy("node").count().where("count > 1").isEmpty():  # rows repeated with key and text
         texts = stored(spark, texts.dropDuplicates(["node"]), "texts")
@@ -352,16 +351,20 @@ def duplicate_classes(
 def one_of_each(spark: SparkSession, documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of every group of near copies, columns unchanged: the one whose key names the group.
 
-    Of rows repeated with the same key and text one stays.
+    Of rows repeated with the same key and text one stays.  Documents are picked
+    where they are read, by the keys that stay or those that go, whichever are fewer.
     """
     classes = duplicate_classes(spark, documents, text, key)
-    kept = classes.where(F.col("key").eqNullSafe(F.col("class_id"))).groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
-    kept = stored(spark, kept, "kept")
-
-    def chosen(keys: DataFrame) -> DataFrame:
-        return documents.join(keys, documents[key].eqNullSafe(keys["key"]), "left_semi")
-
-    repeated = kept.where("rows > 1")
-    if repeated.isEmpty():
-        return chosen(kept)
-    return chosen(kept.where("rows = 1")).unionByName(chosen(repeated).dropDuplicates([key, text]))
+    names = F.col("key").eqNullSafe(F.col("class_id"))
+    keys = stored(spark, classes.groupBy("key").agg(F.count(F.when(names, 1)).alias("rows")), "kept")
+
+    def chosen(wanted: Column) -> DataFrame:
+        stay, go = keys.where(wanted), keys.where(~wanted)
+        fewer, how = (stay, "left_semi") if stay.count() <= go.count() else (go, "left_anti")
+        fewer = sent_if_few(fewer, BROADCAST_NODES)
+        return documents.join(fewer, documents[key].eqNullSafe(fewer["key"]), how)
+
+    once, repeated = F.col("rows") == 1, F.col("rows") > 1
+    if keys.where(repeated).isEmpty():
+        return chosen(once)
+    return chosen(once).unionByName(chosen(repeated).dropDuplicates([key, text]))
